@@ -105,7 +105,7 @@ def stage_plain_without_resends(
     skipped = copies_to_skip(lines, arrivals, columns, file_col)
     parquet_overwrite(skipped, skipped_destination)
     skipped_names = lines.sparkSession.read.parquet(skipped_destination).select(file_col)
-    kept = lines.join(skipped_names, file_col, "left_anti")
+    kept = lines.join(skipped_names, file_col, "left_anti").select(*lines.columns)
     stage_plain(kept, destination, drop=(DROPPED_ON_PLAIN_PATH,))
 
 
