@@ -21,7 +21,8 @@ def measure_column(df: DataFrame, measure: str | Column) -> Column:
     """A summable column: text is parsed leniently into DOUBLE."""
     if isinstance(measure, Column):
         return measure
-    dtype = df.schema[measure].dataType
+    by_lower = {f.name.lower(): f.dataType for f in df.schema.fields}
+    dtype = by_lower[measure.lower()]
     if isinstance(dtype, T.StringType):
         return lenient_cast(top(measure), "double")
     return top(measure)
@@ -35,7 +36,7 @@ def grouped_sum(
 ) -> DataFrame:
     """Sum ``measure`` by ``keys``. NULL keys form groups, NULL measures are
     skipped, and a group with no measure gives NULL. No row is filtered."""
-    return df.groupBy(*[top(k) for k in keys]).agg(F.sum(measure_column(df, measure)).alias(alias))
+    return df.groupBy(*[top(k).alias(k) for k in keys]).agg(F.sum(measure_column(df, measure)).alias(alias))
 
 
 def sort_keys(keys: Sequence[str], nulls_first: bool = True) -> list[Column]:
