@@ -27,15 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.text import strip_whitespace
+from lakeprep.functions.text import WHITESPACE, strip_whitespace
 from lakeprep.functions.tokens import (
     EXACT_NUMERIC_TOKENS,
     EXACT_STRING_TOKENS,
     NULL_AWARE_NUMERIC_TOKENS,
     NULL_AWARE_STRING_TOKENS,
-    token_test,
+    NUMERIC_TYPES,
 )
-from lakeprep.operators.fields import Path, _field, as_path, drop_fields, leaves, top
+from lakeprep.operators.fields import Path, _field, as_path, drop_fields, leaves, quote, top
 
 RULES = {
     "exact": (EXACT_STRING_TOKENS, EXACT_NUMERIC_TOKENS),
@@ -43,39 +43,70 @@ RULES = {
 }
 
 
-def _all_tokens(col: Column, dtype: T.DataType, path: Path, test, null_is_token: bool) -> Column:
-    """Per row: True when every value of the leaf at ``path`` below ``col`` is a
-    token. Empty lists hold no value (vacuously True); NULL structs, lists and
-    items stand for one NULL value."""
+def _sql_str(text: str) -> str:
+    """A Spark SQL string literal; every character is \\u-escaped so control and
+    space characters survive the parser."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return _sql_str(value)
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return repr(value)
+
+
+def _token_sql(value: str, dtype: T.DataType, string_tokens, numeric_tokens) -> str | None:
+    """SQL that is true when ``value`` is a token; never NULL. None when the type
+    is never empty."""
+    if isinstance(dtype, T.StringType):
+        tokens, probe = list(string_tokens), f"btrim({value}, {_sql_str(WHITESPACE)})"
+    elif isinstance(dtype, NUMERIC_TYPES):
+        tokens, probe = list(numeric_tokens), value
+    else:
+        return None
+    null_is_token = "true" if any(t is None for t in tokens) else "false"
+    values = [t for t in tokens if t is not None]
+    hit = f"coalesce({probe} IN ({', '.join(_sql_literal(v) for v in values)}), false)" if values else "false"
+    return f"CASE WHEN {value} IS NULL THEN {null_is_token} ELSE {hit} END"
+
+
+def _all_tokens_sql(value: str, dtype: T.DataType, path: Path, leaf_test, null_is_token: str, depth: int = 0) -> str:
+    """SQL, per row: true when every value of the leaf at ``path`` below ``value``
+    is a token. Empty lists hold no value (vacuously true); NULL structs, lists
+    and items stand for one NULL value."""
     if not path:
-        return test(col)
+        return leaf_test(value)
     if isinstance(dtype, T.StructType):
         f = _field(dtype, path[0])
-        return _all_tokens(col.getField(f.name), f.dataType, path[1:], test, null_is_token)
+        return _all_tokens_sql(f"{value}.{quote(f.name)}", f.dataType, path[1:], leaf_test, null_is_token, depth)
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-        inner = F.forall(
-            col,
-            lambda item: F.when(item.isNull(), F.lit(null_is_token)).otherwise(
-                _all_tokens(item, dtype.elementType, path, test, null_is_token)
-            ),
+        item = f"item{depth}"
+        inner = _all_tokens_sql(item, dtype.elementType, path, leaf_test, null_is_token, depth + 1)
+        return (
+            f"CASE WHEN {value} IS NULL THEN {null_is_token} ELSE "
+            f"forall({value}, {item} -> CASE WHEN {item} IS NULL THEN {null_is_token} ELSE {inner} END) END"
         )
-        return F.when(col.isNull(), F.lit(null_is_token)).otherwise(inner)
     raise ValueError(f"cannot walk {path} into {dtype.simpleString()}")
 
 
-def _leaf_check(df: DataFrame, path: Path, dtype: T.DataType, string_tokens, numeric_tokens):
-    """An aggregate counting rows with a non-token value at ``path``, or a literal
-    when the type decides alone (NULL type: always empty; other types: never)."""
+def _leaf_check_sql(df: DataFrame, path: Path, dtype: T.DataType, string_tokens, numeric_tokens) -> str:
+    """SQL aggregate counting rows with a non-token value at ``path``, or a
+    constant when the type decides alone (NULL type: always empty; other types:
+    never)."""
     if isinstance(dtype, T.NullType):
-        return F.lit(0).cast("bigint"), True
-    test = token_test(dtype, string_tokens, numeric_tokens)
-    if test is None:
-        return F.lit(1).cast("bigint"), True
-    null_is_token = any(t is None for t in (
-        string_tokens if isinstance(dtype, T.StringType) else numeric_tokens))
+        return "CAST(0 AS BIGINT)"
+    if _token_sql("v", dtype, string_tokens, numeric_tokens) is None:
+        return "CAST(1 AS BIGINT)"
+    tokens = string_tokens if isinstance(dtype, T.StringType) else numeric_tokens
+    null_is_token = "true" if any(t is None for t in tokens) else "false"
     f = _field(df.schema, path[0])
-    ok = _all_tokens(top(f.name), f.dataType, path[1:], test, null_is_token)
-    return F.count_if(~F.coalesce(ok, F.lit(False))), False
+    ok = _all_tokens_sql(
+        quote(f.name), f.dataType, path[1:],
+        lambda v: _token_sql(v, dtype, string_tokens, numeric_tokens), null_is_token,
+    )
+    return f"count_if(NOT coalesce({ok}, false))"
 
 
 def empty_field_counts(
@@ -83,14 +114,17 @@ def empty_field_counts(
     rules: dict[str, tuple[Iterable, Iterable]],
 ) -> tuple[DataFrame, list[tuple[Path, T.DataType]]]:
     """One-row frame: ``rows`` plus, per leaf i and rule r, ``r__i`` = the number of
-    rows that hold a non-token value (0 means empty). Lazy."""
+    rows that hold a non-token value (0 means empty). Lazy.
+
+    The checks are rendered as SQL expressions and handed over in one call, so
+    building the plan costs the same for 20 leaves or 2,000.
+    """
     found = leaves(df.schema)
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    exprs = ["count(1) AS rows"]
     for i, (path, dtype) in enumerate(found):
         for rule, (st, nt) in rules.items():
-            expr, _ = _leaf_check(df, path, dtype, list(st), list(nt))
-            aggs.append(expr.alias(f"{rule}__{i}"))
-    return df.agg(*aggs), found
+            exprs.append(f"{_leaf_check_sql(df, path, dtype, list(st), list(nt))} AS {rule}__{i}")
+    return df.selectExpr(*exprs), found
 
 
 def profile_empty_fields(
@@ -108,14 +142,14 @@ def profile_empty_fields(
     entries = []
     for i, (path, dtype) in enumerate(found):
         parts = [
-            F.array(*[F.lit(p) for p in path]).alias("path"),
-            F.lit(dtype.simpleString()).alias("data_type"),
-            (F.col(f"given__{i}") == 0).alias("is_empty"),
+            f"'path', array({', '.join(_sql_str(p) for p in path)})",
+            f"'data_type', {_sql_str(dtype.simpleString())}",
+            f"'is_empty', given__{i} = 0",
         ]
         if null_aware:
-            parts.append((F.col(f"null_aware__{i}") == 0).alias("is_empty_null_aware"))
-        entries.append(F.struct(*parts))
-    return counts.select(F.inline(F.array(*entries)))
+            parts.append(f"'is_empty_null_aware', null_aware__{i} = 0")
+        entries.append(f"named_struct({', '.join(parts)})")
+    return counts.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def find_empty_fields(
