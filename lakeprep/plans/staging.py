@@ -17,7 +17,7 @@ from lakeprep.operators.emptiness import drop_empty_fields
 from lakeprep.operators.fields import drop_columns
 from lakeprep.operators.mapping import Mapping, apply_mapping
 from lakeprep.operators.quality import first_bad_column, matching_files
-from lakeprep.sinks.files import parquet_append, parquet_overwrite
+from lakeprep.sinks.files import clustered_by, parquet_append, parquet_overwrite
 from lakeprep.sources.files import csv_scan
 from lakeprep.trips import (
     DROPPED_ON_PLAIN_PATH,
@@ -136,7 +136,7 @@ def stage_typed(
         parquet_append(pruned, destination, partition_keys, compression)
     elif mode == "overwrite":
         if partition_keys:
-            pruned.write.mode("overwrite").option("compression", compression).partitionBy(
+            clustered_by(pruned, partition_keys).write.mode("overwrite").option("compression", compression).partitionBy(
                 *partition_keys
             ).parquet(destination)
         else:

@@ -16,6 +16,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def clustered_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cluster rows by ``keys`` before a partitioned write. The rebalance hint lets
+    adaptive execution split skewed keys over several tasks and coalesce small
+    ones; without keys the frame is returned as is."""
+    return df.hint("rebalance", *keys) if keys else df
+
+
 def parquet_overwrite(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Replace the folder's content with ``df`` as Parquet."""
     writer = df.write.mode("overwrite")
@@ -33,12 +40,13 @@ def parquet_append(
     """Add ``df``'s rows to a Parquet folder, one sub-folder per distinct value of
     ``partition_keys`` when given.
 
-    With partition keys the rows are first clustered by those keys so each task
-    writes few files per partition folder instead of one per (task, value).
-    Read partition values back with an explicit schema to keep them as text
-    (``074`` stays ``074``); NULL and '' both come back as NULL.
+    With partition keys the rows are first rebalanced by those keys, so each task
+    writes few files per partition folder instead of one per (task, value); a
+    hot key is split across several tasks by adaptive execution rather than
+    landing in one. Read partition values back with an explicit schema to keep
+    them as text (``074`` stays ``074``); NULL and '' both come back as NULL.
     """
-    writer_df = df.repartition(*partition_keys) if partition_keys else df
+    writer_df = clustered_by(df, partition_keys)
     writer = writer_df.write.mode("append").option("compression", compression)
     if partition_keys:
         writer = writer.partitionBy(*partition_keys)

@@ -23,16 +23,24 @@ def csv_file_stream(
     glob: str = "*.csv",
     delimiter: str = ",",
     max_files_per_trigger: int | None = None,
+    remember_files_for: str = "36500d",
 ) -> DataFrame:
     """A stream of the header CSV files landing in ``landing`` (only ``glob``
     names), with an explicit schema and a ``source_file`` column. Headers are
-    checked against the schema's names and order."""
+    checked against the schema's names and order.
+
+    ``remember_files_for`` is how long a read path stays in the source's memory of
+    seen files. Spark's default (7 days) would let a path rewritten weeks later
+    be read again; landing paths are meant to be read once, so the default here
+    is effectively forever (one entry per file, kept in the checkpoint anyway).
+    """
     reader = (
         spark.readStream.schema(schema)
         .options(**CSV_READ_OPTIONS)
         .option("sep", delimiter)
         .option("enforceSchema", "false")
         .option("pathGlobFilter", glob)
+        .option("maxFileAge", remember_files_for)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
