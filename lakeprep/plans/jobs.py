@@ -126,6 +126,11 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.matching_files(_lines(spark, tables_dir), TRIP_COLUMNS, SOURCE_FILE)
 
 
+def resend_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per re-delivered file: both line counts and the lines only one delivery holds."""
+    return quality.delivery_differences(_lines(spark, tables_dir), TRIP_COLUMNS, SOURCE_FILE)
+
+
 def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """trip_lines without congestion_surcharge (named in another case; an
     unknown name is ignored)."""

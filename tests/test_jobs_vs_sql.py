@@ -38,6 +38,7 @@ CASES = {
     "serving_diff": "serving_diff",
     "stage_plain_without_resends": "stage_plain_without_resends",
     "rewritten_landing_paths": "rewritten_landing_paths",
+    "resend_differences": "resend_differences",
 }
 
 
