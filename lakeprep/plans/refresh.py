@@ -10,13 +10,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakeprep.operators.serving import totals_diff
 from lakeprep.plans.gold import build_gold
 from lakeprep.plans.staging import stage_plain_folder, stage_typed_null_aware
-from lakeprep.sinks.tables import create_serving_table, table_load_replace
+from lakeprep.session import work_path
+from lakeprep.sinks.tables import conform, create_serving_table, create_table, table_load_replace
 from lakeprep.sources.catalog import infer_and_register
 from lakeprep.sources.files import has_files
-from lakeprep.trips import TRIP_MAPPING
+from lakeprep.trips import GOLD_KEYS, TOTAL_FARE, TRIP_MAPPING
+
+# One row per successful refresh: when, the serving table's size before and
+# after, and how many key triples the replace added, removed or changed.
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("refreshed_at", T.TimestampNTZType(), True),
+        T.StructField("rows_before", T.LongType(), True),
+        T.StructField("rows_after", T.LongType(), True),
+        T.StructField("added", T.LongType(), True),
+        T.StructField("removed", T.LongType(), True),
+        T.StructField("changed", T.LongType(), True),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -44,22 +61,61 @@ class LakeLayout:
         return self._zone("gold")
 
 
+def refresh_summary(spark: SparkSession, table: str, gold_path: str) -> DataFrame:
+    """One row describing what replacing ``table`` with the gold folder changes:
+    rows before and after, and key triples added, removed or changed (totals
+    apart by more than 0.005, or NULL on one side only).
+
+    The old rows, the new rows and the per-key diff are tagged and counted in a
+    single aggregate, so no one-row frames are joined.
+    """
+    old = spark.table(table)
+    new = conform(spark, spark.read.parquet(gold_path), table)
+    diff = totals_diff(old, new, GOLD_KEYS, TOTAL_FARE)
+    tags = (
+        diff.select(F.col("status").alias("tag"))
+        .unionByName(old.select(F.lit("before").alias("tag")))
+        .unionByName(new.select(F.lit("after").alias("tag")))
+    )
+    counted = tags.agg(
+        *[F.count_if(F.col("tag") == t).alias(name) for name, t in (
+            ("rows_before", "before"), ("rows_after", "after"),
+            ("added", "added"), ("removed", "removed"), ("changed", "changed"),
+        )]
+    )
+    return counted.select(F.localtimestamp().alias("refreshed_at"), *HISTORY_SCHEMA.fieldNames()[1:])
+
+
+def _replace_with_history(spark: SparkSession, gold: str, table: str, history_table: str | None) -> None:
+    """Replace-load gold; with a history table, log the refresh after the load."""
+    staged = None
+    if history_table:
+        create_table(spark, history_table, HISTORY_SCHEMA)
+        staged = work_path(spark, "refresh-summary")
+        refresh_summary(spark, table, gold).write.parquet(staged)
+    table_load_replace(spark, gold, table)
+    if staged:
+        spark.read.schema(HISTORY_SCHEMA).parquet(staged).write.insertInto(history_table)
+
+
 def refresh_plain(
     spark: SparkSession,
     layout: LakeLayout,
     table: str,
     glob: str = "*.csv",
     show: bool = True,
+    history_table: str | None = None,
 ) -> DataFrame | None:
     """Plain refresh. Returns the serving table's rows, or None when no file
     matching ``glob`` has landed (then nothing is written and the serving table,
-    if any, keeps its rows)."""
+    if any, keeps its rows). With ``history_table``, each successful refresh
+    appends one ``refresh_summary`` row to it."""
     if not has_files(spark, layout.raw, glob):
         return spark.table(table) if spark.catalog.tableExists(table) else None
     stage_plain_folder(spark, layout.raw, layout.staging, glob)
     build_gold(spark, layout.staging, layout.gold, show=show)
     create_serving_table(spark, table)
-    table_load_replace(spark, layout.gold, table)
+    _replace_with_history(spark, layout.gold, table, history_table)
     return spark.table(table)
 
 
@@ -71,6 +127,7 @@ def refresh_typed(
     table: str,
     glob: str = "*.csv",
     show: bool = True,
+    history_table: str | None = None,
 ) -> DataFrame | None:
     """Typed refresh: register the landing folder's inferred schema in the
     catalog, stage through the column mapping with NULL-and-blank pruning
@@ -82,5 +139,5 @@ def refresh_typed(
     stage_typed_null_aware(spark.table(raw_table), TRIP_MAPPING, layout.staging)
     build_gold(spark, layout.staging, layout.gold, show=show)
     create_serving_table(spark, table)
-    table_load_replace(spark, layout.gold, table)
+    _replace_with_history(spark, layout.gold, table, history_table)
     return spark.table(table)

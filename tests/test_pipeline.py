@@ -138,11 +138,17 @@ def test_refresh_is_idempotent_and_stops_without_files(spark):
     table = "t_refresh.fares"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS t_refresh LOCATION '{work_path(spark, 't-db')}'")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    assert refresh_plain(spark, layout, table, show=False) is None
+    history = "t_refresh.history"
+    spark.sql(f"DROP TABLE IF EXISTS {history}")
+    assert refresh_plain(spark, layout, table, show=False, history_table=history) is None
     _write(layout.raw, "a.csv", DIRTY)
-    first = _gold_rows(refresh_plain(spark, layout, table, show=False))
-    second = _gold_rows(refresh_plain(spark, layout, table, show=False))
+    first = _gold_rows(refresh_plain(spark, layout, table, show=False, history_table=history))
+    second = _gold_rows(refresh_plain(spark, layout, table, show=False, history_table=history))
     assert first == second == GOLD
+    logged = sorted(
+        (tuple(r[1:]) for r in spark.table(history).orderBy("refreshed_at").collect()), key=lambda t: -t[2]
+    )
+    assert logged == [(0, 5, 5, 0, 0), (5, 5, 0, 0, 0)]
 
 
 def test_ingest_survives_restarts(spark):
