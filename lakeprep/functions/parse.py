@@ -2,9 +2,10 @@
 
 Landing files deliver every cell as text. These expressions turn text into
 numbers and timestamps without ever failing the job: text that does not have
-the expected shape becomes NULL. A regular-expression guard decides the shape
-first, because Spark's own cast is more permissive than the file format
-(``'1d'`` casts to 1.0, ``'2031-01-02'`` casts to a timestamp).
+the expected shape becomes NULL. Spark's own cast is more permissive than the
+file format (``'1d'`` casts to 1.0, ``'2031-01-02'`` casts to a timestamp), so
+every parse also checks the shape: numbers by the characters they may hold,
+timestamps by a regular expression.
 
 All of them are built-in expressions, so they stay inside whole-stage codegen.
 """
@@ -31,19 +32,39 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Characters a decimal number (DECIMAL_PATTERN) or an integer (INTEGER_PATTERN)
+# may contain.
+DECIMAL_CHARS = "0123456789+-.eE"
+INTEGER_CHARS = "0123456789+-"
+
+
+def _only(text: Column, chars: str) -> Column:
+    return F.translate(text, chars, "") == F.lit("")
+
+
 def parse_double(col: Column | str) -> Column:
-    """Text to DOUBLE: a trimmed decimal number, else NULL (never an error)."""
+    """Text to DOUBLE: a trimmed decimal number (DECIMAL_PATTERN), else NULL,
+    never an error.
+
+    Spark's cast is tried first and its result kept only when the text holds
+    nothing but digits, signs, a point and an exponent mark. Restricted to those
+    characters the cast accepts exactly DECIMAL_PATTERN (its other forms, like
+    ``NaN``, ``Infinity``, ``1d`` or hexadecimal, need other characters), and the
+    character check is much cheaper per row than a regular expression.
+    """
     t = strip_whitespace(_c(col))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(value.isNotNull() & _only(t, DECIMAL_CHARS), value)
 
 
 def parse_bigint(col: Column | str) -> Column:
-    """Text to BIGINT: trimmed sign and digits within 64 bits, else NULL.
-
-    ``074`` and ``' 74'`` give 74; ``1.5`` and ``99999999999999999999`` give NULL.
-    """
+    """Text to BIGINT: trimmed sign and digits within 64 bits (INTEGER_PATTERN),
+    else NULL. ``074`` and ``' 74'`` give 74; ``1.5`` and
+    ``99999999999999999999`` give NULL. Same cast-then-check scheme as
+    ``parse_double``."""
     t = strip_whitespace(_c(col))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    value = t.try_cast("bigint")
+    return F.when(value.isNotNull() & _only(t, INTEGER_CHARS), value)
 
 
 def parse_timestamp(col: Column | str) -> Column:
