@@ -39,15 +39,3 @@ def is_null_token(col: Column | str, tokens: Iterable, strip: bool = True) -> Co
     probe = strip_whitespace(c) if strip else c
     hit = probe.isin(values) if values else F.lit(False)
     return F.when(c.isNull(), F.lit(null_is_token)).otherwise(F.coalesce(hit, F.lit(False)))
-
-
-def token_test(dtype: T.DataType, string_tokens: Iterable, numeric_tokens: Iterable):
-    """The per-value token test for a leaf of ``dtype``, or None if the type is never
-    empty (booleans, timestamps, floats, decimals, arrays of non-structs...)."""
-    if isinstance(dtype, T.StringType):
-        toks = list(string_tokens)
-        return lambda v: is_null_token(v, toks, strip=True)
-    if isinstance(dtype, NUMERIC_TYPES):
-        toks = list(numeric_tokens)
-        return lambda v: is_null_token(v, toks, strip=False)
-    return None

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, over the
+"""SQL (DuckDB dialect) stating what several jobs return, over the
 landing tables registered as views under their names. Used to test the jobs."""
 
 from __future__ import annotations

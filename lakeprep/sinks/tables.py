@@ -96,11 +96,6 @@ def table_upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequ
     _replace_from(spark, merged, table)
 
 
-def table_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows (for reading results back)."""
-    return spark.table(table)
-
-
 def drop_table_if_exists(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 

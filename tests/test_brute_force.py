@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python brute force over
+"""Queries without a SQL statement, checked against plain-Python brute force over
 the collected rows of the small tables."""
 
 import os

@@ -1,4 +1,4 @@
-"""Jobs over the landing tables compared with the reference SQL beside them."""
+"""Jobs over the landing tables compared with the DuckDB SQL stored beside them."""
 
 import pytest
 

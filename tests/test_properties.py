@@ -1,4 +1,4 @@
-"""Plan shape and properties checked against brute-force Python references."""
+"""Plan shape and properties checked against brute-force Python versions."""
 
 import math
 import re
@@ -22,14 +22,14 @@ DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
 
 
-def reference_double(text):
+def python_double(text):
     if text is None:
         return None
     t = text.strip(WHITESPACE)
     return float(t) if DECIMAL.fullmatch(t) else None
 
 
-def reference_bigint(text):
+def python_bigint(text):
     if text is None:
         return None
     t = text.strip(WHITESPACE)
@@ -56,12 +56,12 @@ def test_parsers_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", parse_double("t").alias("d"), parse_bigint("t").alias("i")).collect()
     for r in rows:
-        want_d = reference_double(r["t"])
+        want_d = python_double(r["t"])
         if want_d is None or not math.isfinite(want_d):
             assert r["d"] is None or not math.isfinite(want_d), r
         else:
             assert r["d"] == want_d, r
-        assert r["i"] == reference_bigint(r["t"]), r
+        assert r["i"] == python_bigint(r["t"]), r
 
 
 def _plan(df) -> str:
