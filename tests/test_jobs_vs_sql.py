@@ -42,9 +42,10 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,statement", sorted(CASES.items()))
-def test_job_matches_sql(spark, job, statement):
-    tables = data_dir("sf0.01")
+def test_job_matches_sql(spark, job, statement, scale):
+    tables = data_dir(scale)
     actual = spark_rows(getattr(jobs, job)(spark, tables))
     assert_same_rows(actual, duckdb_rows(sql.statement(statement), tables))
 
