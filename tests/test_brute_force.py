@@ -120,3 +120,15 @@ def test_drop_fields_matches_brute_force(spark, scale):
                     None if f is None else f["amount"] for f in stop["fees"]
                 ]
         assert (r["app_version"], r["legacy_ref"], r["fare_quote"]) == (s["app_version"], s["legacy_ref"], s["fare_quote"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_typed_null_aware_staging_matches_brute_force(spark, scale):
+    tables = data_dir(scale)
+    source = spark.read.parquet(os.path.join(tables, "typed_trips.parquet"))
+    profile = _brute_profile(source)
+    expected = [f.name for f in source.schema.fields if not profile[(f.name,)][2]]
+    out = jobs.stage_typed_null_aware(spark, tables)
+    assert out.columns == expected
+    assert out.exceptAll(source.select(*expected)).count() == 0
+    assert source.select(*expected).exceptAll(out).count() == 0
