@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from lakeprep.operators.serving import totals_diff
 from lakeprep.plans.gold import build_gold
 from lakeprep.plans.staging import stage_plain_folder, stage_typed_null_aware
-from lakeprep.session import work_path
+from lakeprep.session import remove_work_folder, work_path
 from lakeprep.sinks.tables import conform, create_serving_table, create_table, table_load_replace
 from lakeprep.sources.catalog import infer_and_register
 from lakeprep.sources.files import has_files
@@ -96,6 +96,7 @@ def _replace_with_history(spark: SparkSession, gold: str, table: str, history_ta
     table_load_replace(spark, gold, table)
     if staged:
         spark.read.schema(HISTORY_SCHEMA).parquet(staged).write.insertInto(history_table)
+        remove_work_folder(spark, staged)
 
 
 def refresh_plain(

@@ -31,6 +31,15 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/lakeprep/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created with ``work_path`` in the same call,
+    once nothing reads it any more. Never pass a path that came from a user or
+    from the data."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from lakeprep.operators.fields import quote, top
 from lakeprep.operators.serving import upsert_rows
-from lakeprep.session import work_path
+from lakeprep.session import remove_work_folder, work_path
 from lakeprep.trips import SERVING_SCHEMA
 
 
@@ -70,6 +70,7 @@ def _replace_from(spark: SparkSession, rows: DataFrame, table: str) -> None:
     staged = work_path(spark, "table-stage")
     rows.write.mode("overwrite").parquet(staged)
     spark.read.schema(spark.table(table).schema).parquet(staged).write.insertInto(table, overwrite=True)
+    remove_work_folder(spark, staged)
 
 
 def table_load_replace(spark: SparkSession, path: str, table: str) -> None:
@@ -92,8 +93,10 @@ def table_upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequ
     staged_updates = work_path(spark, "upsert-updates")
     updates.write.mode("overwrite").parquet(staged_updates)
     fresh = spark.read.schema(updates.schema).parquet(staged_updates)
-    merged = upsert_rows(spark.table(table), fresh, keys)
-    _replace_from(spark, merged, table)
+    if not fresh.isEmpty():
+        merged = upsert_rows(spark.table(table), fresh, keys)
+        _replace_from(spark, merged, table)
+    remove_work_folder(spark, staged_updates)
 
 
 def drop_table_if_exists(spark: SparkSession, table: str) -> None:
