@@ -173,3 +173,44 @@ def test_matching_files_is_exact(spark):
     )
     pairs = sorted(tuple(r) for r in matching_files(df, ["c"], "source_file").collect())
     assert pairs == [("f1", "f2", 3)]
+
+
+def test_typed_and_plain_refresh_agree_on_clean_files(spark):
+    import random
+
+    from lakeprep.plans.refresh import refresh_typed
+    from lakeprep.trips import TRIP_COLUMNS
+
+    # Made-up clean trips: integer keys without padding, decimal fares, some NULL keys.
+    rnd = random.Random(11)
+    lines = [",".join(TRIP_COLUMNS)]
+    for i in range(300):
+        row = {c: "" for c in TRIP_COLUMNS}
+        row.update(
+            vendorid=str(rnd.randint(1, 2)),
+            lpep_pickup_datetime=f"2031-01-{rnd.randint(1, 28):02d} 10:00:00",
+            lpep_dropoff_datetime=f"2031-01-{rnd.randint(1, 28):02d} 11:00:00",
+            store_and_fwd_flag="N",
+            pulocationid=str(rnd.randint(1, 12)),
+            payment_type=str(rnd.randint(1, 3)) if i % 17 else "",
+            trip_type=str(rnd.randint(1, 2)) if i % 17 else "",
+            fare_amount=f"{rnd.randint(-500, 9000) / 100:.2f}",
+            trip_distance="1.5",
+        )
+        lines.append(",".join(row[c] for c in TRIP_COLUMNS))
+    plain_lake = LakeLayout(work_path(spark, "t-plain"), "green")
+    typed_lake = LakeLayout(work_path(spark, "t-typed"), "nyc")
+    for lake in (plain_lake, typed_lake):
+        _write(lake.raw, "trips.csv", "\n".join(lines) + "\n")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_agree LOCATION '{work_path(spark, 't-db')}'")
+    for t in ("t_agree.plain", "t_agree.typed"):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    plain = refresh_plain(spark, plain_lake, "t_agree.plain", show=False)
+    typed = refresh_typed(spark, typed_lake, "t_agree_raw", "raw_", "t_agree.typed", show=False)
+
+    def rounded(df):
+        rows = [(r[0], r[1], r[2], None if r[3] is None else round(r[3], 2)) for r in df.collect()]
+        return sorted(rows, key=lambda t: tuple("" if v is None else str(v) for v in t))
+
+    assert rounded(plain) == rounded(typed)
+    assert len(rounded(plain)) > 20
