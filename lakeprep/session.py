@@ -34,10 +34,15 @@ def work_path(spark: SparkSession, label: str) -> str:
 def remove_work_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created with ``work_path`` in the same call,
     once nothing reads it any more. Never pass a path that came from a user or
-    from the data."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    from the data. Best effort: the work it followed has already succeeded, so
+    a session without filesystem access (e.g. a remote client) just leaves the
+    folder for the work folder's own retention."""
+    try:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    except Exception:
+        return
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
