@@ -214,3 +214,24 @@ def test_typed_and_plain_refresh_agree_on_clean_files(spark):
 
     assert rounded(plain) == rounded(typed)
     assert len(rounded(plain)) > 20
+
+
+def test_loads_leave_no_staging_folders(spark):
+    from lakeprep.session import work_root
+
+    root = work_root(spark) + "/lakeprep"
+    local = root[len("file:"):] if root.startswith("file:") else root
+
+    def staged():
+        return {n for n in os.listdir(local) if n.startswith(("table-stage-", "upsert-updates-"))}
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_clean LOCATION '{work_path(spark, 't-db')}'")
+    spark.sql("DROP TABLE IF EXISTS t_clean.fares")
+    create_serving_table(spark, "t_clean.fares")
+    gold = work_path(spark, "t-gold")
+    spark.createDataFrame([("1", "1", "1", 7.0)], "a string, b string, c string, d double").write.parquet(gold)
+    before = staged()
+    table_load_replace(spark, gold, "t_clean.fares")
+    table_upsert(spark, "t_clean.fares", spark.read.parquet(gold), ["pulocationid", "trip_type", "payment_type"])
+    assert staged() == before
+    assert spark.table("t_clean.fares").count() == 1
