@@ -235,3 +235,22 @@ def test_loads_leave_no_staging_folders(spark):
     table_upsert(spark, "t_clean.fares", spark.read.parquet(gold), ["pulocationid", "trip_type", "payment_type"])
     assert staged() == before
     assert spark.table("t_clean.fares").count() == 1
+
+
+def test_delivery_differences_counts_both_sides(spark):
+    from lakeprep.operators.quality import delivery_differences
+
+    df = spark.createDataFrame(
+        [
+            ("a.csv", "x"), ("a.csv", "x"), ("a.csv", "y"), ("a.csv", None),
+            ("a-resend.csv", "x"), ("a-resend.csv", "y"), ("a-resend.csv", "z"), ("a-resend.csv", None),
+            ("b.csv", "q"),
+            ("c-resend.csv", "w"),
+        ],
+        "source_file string, c string",
+    )
+    got = sorted(tuple(r) for r in delivery_differences(df, ["c"], "source_file").collect())
+    assert got == [
+        ("a.csv", "a-resend.csv", 4, 4, 1, 1),
+        ("c.csv", "c-resend.csv", 0, 1, 0, 1),
+    ]
