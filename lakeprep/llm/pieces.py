@@ -1,8 +1,9 @@
 """Token ids of whole texts from the ids of their distinct pre-tokens.
 
-A pre-token here is a word with the one blank before it, or a stretch of white space; a
-tokenizer treats each on its own, so the ids of a text are those of its pre-tokens in
-order. The tokenizer runs once for each distinct pre-token that a worker meets.
+A pre-token here is a run of letters or of punctuation with the one blank before it, or a
+stretch of white space; tokenizers that split texts at these borders treat each on its own,
+so the ids of a text are those of its pre-tokens in order. The tokenizer runs once for each
+distinct pre-token that a worker meets.
 """
 
 from __future__ import annotations
@@ -24,6 +25,16 @@ _MIXED_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x
 _MIXED_SPACE = f"{_MIXED_SPACE}[\\s]|[\\s]{_MIXED_SPACE}|{_MIXED_SPACE}{{2}}"
 
 
+#: ASCII letters as 1, ASCII punctuation as 2: between the two lies a border. Other characters
+#: stay with their neighbours, and so does the apostrophe, which can begin a token like 's.
+_KIND = np.zeros(256, np.uint8)
+_KIND[[b for b in range(128) if chr(b).isalpha()]] = 1
+_KIND[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "'"]] = 2
+
+#: Pre-tokens that are encoded at once.
+_AT_ONCE = 4096
+
+
 def pretoken_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where each pre-token begins; every byte lies in exactly one."""
     if not len(data):
@@ -37,6 +48,8 @@ def pretoken_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     begins[space & change] = True  # a stretch of white space
     begins[inner - 1] = True  # of which the last character stands by the next word
     begins[inner[data[inner - 1] != 0x20]] = True
+    kind = _KIND[data]
+    begins[1:] |= (kind[1:] ^ kind[:-1]) == 3
     return np.flatnonzero(begins)
 
 
@@ -62,10 +75,13 @@ class PieceTable:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and (if kept) all ids."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        count = np.fromiter((len(x) for x in found), np.int64, len(found))
-        every = [np.array(x.ids, np.uint32) for x in found] if self.ids else []
-        return count, np.concatenate(every) if every else np.zeros(0, np.uint32)
+        count, every = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
+        for at in range(0, len(texts), _AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(texts[at : at + _AT_ONCE], add_special_tokens=False)
+            count[at : at + len(found)] = [len(x) for x in found]
+            if self.ids:
+                every.append(np.fromiter((i for x in found for i in x.ids), np.uint32))
+        return count, np.concatenate(every)
 
     def entries(self, data: np.ndarray, start: np.ndarray) -> np.ndarray:
         """The entry of each pre-token; new ones are encoded once."""
@@ -82,10 +98,10 @@ class PieceTable:
             first[code[::-1]] = np.arange(len(code))[::-1]
             raw, stop = data.tobytes(), np.append(start[1:], len(data))
             count, ids = self.encode([raw[start[i] : stop[i]].decode() for i in first[new]])
-            known = np.concatenate([self.known, distinct[new]])
-            entry = np.concatenate([self.entry, len(self.count) + np.arange(len(count))])
-            order = np.argsort(known, kind="stable")
-            self.known, self.entry = known[order], entry[order]
+            order = np.argsort(distinct[new])
+            place = at[new][order]
+            self.known = np.insert(self.known, place, distinct[new][order])
+            self.entry = np.insert(self.entry, place, len(self.count) + order)
             self.count = np.concatenate([self.count, count])
             self.pool = np.concatenate([self.pool, ids])
             at = np.searchsorted(self.known, distinct)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one step works on; a longer text comes alone.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
 
 #: 0x20 and 0x09-0x0D.
 IS_SPACE = np.zeros(256, bool)
