@@ -1,9 +1,7 @@
 """Column expressions used by the readers, operators and jobs."""
 
 from lakeprep.functions.parse import (
-    hour_start,
     is_bad_number,
-    is_readable_timestamp,
     lenient_cast,
     parse_as,
     parse_bigint,
@@ -31,12 +29,10 @@ __all__ = [
     "EXACT_STRING_TOKENS",
     "NULL_AWARE_NUMERIC_TOKENS",
     "NULL_AWARE_STRING_TOKENS",
-    "hour_start",
     "is_bad_number",
     "is_blank",
     "is_missing_text",
     "is_null_token",
-    "is_readable_timestamp",
     "lenient_cast",
     "parse_as",
     "parse_bigint",

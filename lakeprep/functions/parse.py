@@ -25,7 +25,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # The file format's datetime text: YYYY-MM-DD HH:MM:SS, nothing more.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -74,23 +74,6 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(c.rlike(DATETIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def is_readable_timestamp(col: Column | str) -> Column:
-    """True when ``parse_timestamp`` yields a value; never NULL."""
-    return parse_timestamp(col).isNotNull()
-
-
-def hour_start(col: Column | str) -> Column:
-    """The hour a ``YYYY-MM-DD HH:MM:SS`` text falls in, as TIMESTAMP_NTZ.
-
-    Works on the text so that no session time zone enters the result.
-    """
-    c = _c(col)
-    return F.when(
-        parse_timestamp(c).isNotNull(),
-        F.concat(F.substring(c, 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz"),
-    )
-
-
 def parse_as(col: Column | str, target_type: str) -> Column:
     """Parse text into ``target_type`` with the lenient rules above.
 

@@ -1,16 +1,14 @@
 """Serving-table definition and loads.
 
 The serving table is a catalog table ``USING parquet``. Loads match columns by
-position and cast to the table's types. A replace or merge first writes the
-final rows to a staging folder under the shared work folder and only then
-overwrites the table from it, so bad input (an unreadable file, a wrong column
-count, a value that does not cast) fails before any existing row is touched.
-This guards against bad input, not against a crash in the middle of the final
-overwrite: plain Parquet tables have no atomic swap.
+position and cast to the table's types. A replace or merge writes the final rows
+to a new version folder beside the table's data and then points the table to it, so
+bad input or a write that fails half-way leaves the old rows in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +19,8 @@ from lakeprep.operators.serving import upsert_rows
 from lakeprep.session import remove_work_folder, work_path
 from lakeprep.trips import SERVING_SCHEMA
 
+VERSION_MARK = "__version-"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote(f.name)} {f.dataType.simpleString().upper()}" for f in schema.fields)
@@ -66,17 +66,33 @@ def table_load_append(spark: SparkSession, path: str, table: str) -> None:
     rows.write.insertInto(table, overwrite=False)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
+# Version folders that this process wrote, by table, oldest first.
+_versions: dict[str, list[str]] = {}
+
+
 def _replace_from(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    staged = work_path(spark, "table-stage")
-    rows.write.mode("overwrite").parquet(staged)
-    spark.read.schema(spark.table(table).schema).parquet(staged).write.insertInto(table, overwrite=True)
-    remove_work_folder(spark, staged)
+    """Write ``rows`` to a new folder beside the table's and, once it is complete, point
+    the table to it. The version before stays for readers that still use it; of older
+    ones, those that this process wrote are removed."""
+    base = table_location(spark, table).split(VERSION_MARK)[0]
+    version = f"{base}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
+    written = _versions.setdefault(base, [])
+    written.append(version)
+    while len(written) > 2:
+        remove_work_folder(spark, written.pop(0))
 
 
 def table_load_replace(spark: SparkSession, path: str, table: str) -> None:
     """Replace all rows of ``table`` with a Parquet folder's rows, keeping the table
-    definition. Input that cannot be read, has the wrong column count or does
-    not cast leaves the old rows in place."""
+    definition. A load that fails, at whatever point, leaves the old rows in place."""
     rows = conform(spark, spark.read.parquet(path), table)
     _replace_from(spark, rows, table)
 
@@ -87,7 +103,7 @@ def table_upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequ
     new keys are inserted.
 
     The updates are staged first (so a streaming micro-batch is computed once),
-    then the merged table is staged and written back over the table.
+    then the merged rows become the table's new version.
     """
     updates = conform(spark, updates, table)
     staged_updates = work_path(spark, "upsert-updates")
@@ -97,8 +113,3 @@ def table_upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequ
         merged = upsert_rows(spark.table(table), fresh, keys)
         _replace_from(spark, merged, table)
     remove_work_folder(spark, staged_updates)
-
-
-def drop_table_if_exists(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-

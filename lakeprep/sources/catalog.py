@@ -36,15 +36,14 @@ def infer_schema(
     path: str,
     glob: str | None = "*.csv",
     delimiter: str = ",",
-    sampling_ratio: float = 1.0,
 ) -> T.StructType:
     """Infer a CSV folder's schema the way a crawler reports it (see ``_normalise``).
 
-    Inference is one distributed pass over the files (or a ``sampling_ratio``
-    share of them); only the resulting schema reaches the driver.
+    Inference is one distributed pass over all files; only the resulting schema
+    reaches the driver.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("sep", delimiter)
-    reader = reader.option("inferSchema", "true").option("samplingRatio", str(sampling_ratio))
+    reader = reader.option("inferSchema", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     inferred = reader.csv(path).schema
@@ -60,17 +59,17 @@ def infer_and_register(
     prefix: str = "",
     glob: str | None = "*.csv",
     delimiter: str = ",",
-    sampling_ratio: float = 1.0,
 ) -> str:
     """Infer the schema of a folder of CSV files and register it as an external
     table ``database.<prefix><folder>`` over the folder. Re-running replaces the
-    table definition (never the files). Returns the qualified table name."""
-    schema = infer_schema(spark, path, glob, delimiter, sampling_ratio)
+    table definition (never the files). Reading the table fails if a file's header
+    differs in names or order. Returns the qualified table name."""
+    schema = infer_schema(spark, path, glob, delimiter)
     database = database.replace("-", "_")
     name = f"{database}.{catalog_name(prefix, posixpath.basename(path.rstrip('/')))}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    options = dict(CSV_READ_OPTIONS, sep=delimiter)
+    options = dict(CSV_READ_OPTIONS, sep=delimiter, enforceSchema="false")
     if glob:
         options["pathGlobFilter"] = glob
     spark.catalog.createTable(name, path=path, source="csv", schema=schema, **options)

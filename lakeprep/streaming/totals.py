@@ -114,14 +114,15 @@ def hourly_fares_watermarked(
     landing: str,
     output: str,
     checkpoint: str,
-    lateness: str = "6 hours",
+    lateness: str = "35 days",
     glob: str = "*.csv",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
     """Hourly fare totals that are final: an hour is written once the watermark
     (latest pickup seen minus ``lateness``) has passed its end, and lines for an
-    hour that is already closed are dropped. Appends closed hours to the
+    hour that is already closed are dropped. The default lateness covers a monthly
+    file, so files of one month may land in separate runs. Appends closed hours to the
     Parquet folder ``output``; state for closed hours is purged, so the state
     stays bounded however long the stream runs.
 

@@ -34,7 +34,6 @@ TRIP_COLUMN_TYPES: list[tuple[str, str]] = [
 
 TRIP_COLUMNS: list[str] = [name for name, _ in TRIP_COLUMN_TYPES]
 TARGET_TYPES: dict[str, str] = dict(TRIP_COLUMN_TYPES)
-NUMERIC_COLUMNS: list[str] = [n for n, t in TRIP_COLUMN_TYPES if t != "string"]
 
 # Column the plain staging job leaves out (an older file layout lacks it).
 DROPPED_ON_PLAIN_PATH = "congestion_surcharge"
