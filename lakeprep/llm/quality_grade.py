@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from lakeprep.llm.line_quality import Lines
 from lakeprep.llm.ratings import rated_sample
-from lakeprep.llm.texts import PLAIN, Words, add_columns, mix
+from lakeprep.llm.texts import PLAIN, Words, add_columns, mix, steps
 
 BUCKETS = 1 << 22
 
@@ -65,7 +65,12 @@ def fit_grades(texts: pa.Array, grade: np.ndarray, grades: int, rounds: int = 25
     cuts = np.log(np.arange(1, grades) / np.arange(grades - 1, 0, -1))
     if not len(texts):
         return GradeModel(weights, cuts)
-    doc, bucket = hashed_features(texts)
+    found, before = [], 0
+    for part in steps(pa.record_batch([texts], ["text"])):
+        doc, bucket = hashed_features(part.column("text"))
+        found.append((doc + before, bucket))
+        before += part.num_rows
+    doc, bucket = (np.concatenate(x) for x in zip(*found))
     used = np.bincount(bucket, minlength=BUCKETS) >= seen_in
     doc, bucket = doc[used[bucket]], bucket[used[bucket]]
     kinds, feature = np.unique(bucket, return_inverse=True)
