@@ -81,7 +81,7 @@ def approx_distinct_dropoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile fare per raw pickup zone."""
+    """Median and 90th percentile fare per raw pickup zone."""
     return reports.approx_fare_quantiles(_lines(spark, tables_dir))
 
 
@@ -150,8 +150,9 @@ def grouped_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prints the gold aggregate's schema and first five rows; returns the rows."""
-    gold = gold_totals(fields.drop_columns(_lines(spark, tables_dir), "congestion_surcharge", SOURCE_FILE))
-    return preview_rows(gold, GOLD_KEYS, 5)
+    gold = work_path(spark, "gold")
+    gold_totals(_lines(spark, tables_dir)).write.parquet(gold)
+    return preview_rows(spark.read.parquet(gold), GOLD_KEYS, 5)
 
 
 # ---------------------------------------------------------------------------

@@ -106,6 +106,7 @@ def refresh_plain(
     glob: str = "*.csv",
     show: bool = True,
     history_table: str | None = None,
+    delimiter: str = ",",
 ) -> DataFrame | None:
     """Plain refresh. Returns the serving table's rows, or None when no file
     matching ``glob`` has landed (then nothing is written and the serving table,
@@ -113,7 +114,7 @@ def refresh_plain(
     appends one ``refresh_summary`` row to it."""
     if not has_files(spark, layout.raw, glob):
         return spark.table(table) if spark.catalog.tableExists(table) else None
-    stage_plain_folder(spark, layout.raw, layout.staging, glob)
+    stage_plain_folder(spark, layout.raw, layout.staging, glob, delimiter)
     build_gold(spark, layout.staging, layout.gold, show=show)
     create_serving_table(spark, table)
     _replace_with_history(spark, layout.gold, table, history_table)
@@ -129,6 +130,7 @@ def refresh_typed(
     glob: str = "*.csv",
     show: bool = True,
     history_table: str | None = None,
+    delimiter: str = ",",
 ) -> DataFrame | None:
     """Typed refresh: register the landing folder's inferred schema in the
     catalog, stage through the column mapping with NULL-and-blank pruning
@@ -136,7 +138,7 @@ def refresh_typed(
     the text-keyed serving table (keys become decimal text, ``74`` not ``074``)."""
     if not has_files(spark, layout.raw, glob):
         return spark.table(table) if spark.catalog.tableExists(table) else None
-    raw_table = infer_and_register(spark, layout.raw, database, prefix, glob)
+    raw_table = infer_and_register(spark, layout.raw, database, prefix, glob, delimiter)
     stage_typed_null_aware(spark.table(raw_table), TRIP_MAPPING, layout.staging)
     build_gold(spark, layout.staging, layout.gold, show=show)
     create_serving_table(spark, table)

@@ -23,6 +23,7 @@ def incremental_ingest(
     drop: Sequence[str] = (DROPPED_ON_PLAIN_PATH,),
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    delimiter: str = ",",
 ) -> StreamingQuery:
     """Stage every file that landed since the last run, then stop.
 
@@ -33,7 +34,8 @@ def incremental_ingest(
     own (not the full-refresh staging folder): readers must go through the
     sink's commit log.
     """
-    stream = drop_columns(csv_file_stream(spark, landing, schema, glob, max_files_per_trigger=max_files_per_trigger), *drop)
+    lines = csv_file_stream(spark, landing, schema, glob, delimiter, max_files_per_trigger)
+    stream = drop_columns(lines, *drop)
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

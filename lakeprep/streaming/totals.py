@@ -32,9 +32,11 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def _merge_into(table: str, keys: Sequence[str]):
+def _merge_into(spark: SparkSession, table: str, keys: Sequence[str]):
     def merge(batch: DataFrame, _epoch: int) -> None:
         table_upsert(batch.sparkSession, table, batch, keys)
+        # batches have a session of their own; the caller's would go on reading the old version
+        spark.catalog.refreshTable(table)
 
     return merge
 
@@ -55,6 +57,7 @@ def incremental_gold(
     keys: Sequence[str] = GOLD_KEYS,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    delimiter: str = ",",
 ) -> StreamingQuery:
     """Keep the serving table's fare totals by key current as files land.
 
@@ -62,12 +65,12 @@ def incremental_gold(
     key triples (NULL keys match NULL) into ``table``, created if missing.
     """
     create_serving_table(spark, table)
-    stream = csv_file_stream(spark, landing, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = csv_file_stream(spark, landing, glob=glob, delimiter=delimiter, max_files_per_trigger=max_files_per_trigger)
     totals = grouped_sum(stream, keys, FARE, TOTAL_FARE)
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_into(table, keys))
+        .foreachBatch(_merge_into(spark, table, keys))
     )
     return _run(writer, wait)
 
@@ -80,6 +83,7 @@ def hourly_fares(
     glob: str = "*.csv",
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    delimiter: str = ",",
 ) -> StreamingQuery:
     """Lines and total fare per pickup hour, keeping every late line.
 
@@ -89,7 +93,7 @@ def hourly_fares(
     into ``table`` by ``hour_start``.
     """
     create_table(spark, table, HOURLY_SCHEMA)
-    stream = csv_file_stream(spark, landing, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = csv_file_stream(spark, landing, glob=glob, delimiter=delimiter, max_files_per_trigger=max_files_per_trigger)
     hours = stream.select(parse_timestamp(top(PICKUP)).alias("_pickup"), parse_double(top(FARE)).alias("_fare"))
     totals = (
         hours.where(F.col("_pickup").isNotNull())
@@ -100,7 +104,7 @@ def hourly_fares(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_into(table, ["hour_start"]))
+        .foreachBatch(_merge_into(spark, table, ["hour_start"]))
     )
     return _run(writer, wait)
 
@@ -118,6 +122,7 @@ def hourly_fares_watermarked(
     glob: str = "*.csv",
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    delimiter: str = ",",
 ) -> StreamingQuery:
     """Hourly fare totals that are final: an hour is written once the watermark
     (latest pickup seen minus ``lateness``) has passed its end, and lines for an
@@ -130,7 +135,7 @@ def hourly_fares_watermarked(
     (which needs zoned timestamps) does not depend on the session time zone,
     and ``hour_start`` is written back as TIMESTAMP_NTZ.
     """
-    stream = csv_file_stream(spark, landing, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = csv_file_stream(spark, landing, glob=glob, delimiter=delimiter, max_files_per_trigger=max_files_per_trigger)
     seconds = F.timestamp_diff("SECOND", _epoch_ntz(), parse_timestamp(top(PICKUP)))
     events = stream.select(F.timestamp_seconds(seconds).alias("event_time"), parse_double(top(FARE)).alias("_fare"))
     totals = (
