@@ -77,7 +77,7 @@ def fill_gaps(sizes: np.ndarray, put: np.ndarray, length: int, least: int) -> li
         moved.add(giver)
         for i in held[giver]:
             at = 0
-            while at < sizes[i]:
+            while at < sizes[i] and gaps:
                 taker = gaps[0]
                 size = min(int(sizes[i]) - at, room[taker])
                 cuts.append((i, at, size, taker))
@@ -85,10 +85,8 @@ def fill_gaps(sizes: np.ndarray, put: np.ndarray, length: int, least: int) -> li
                 at += size
                 if room[taker] < least:
                     gaps.pop(0)
-                    free -= room[taker]
-                if not gaps and at < sizes[i]:  # what no gap can take stays
-                    cuts.append((i, at, int(sizes[i]) - at, giver))
-                    at = int(sizes[i])
+            if at < sizes[i]:  # what no gap can take stays
+                cuts.append((i, at, int(sizes[i]) - at, giver))
         held[giver] = []
     whole = {c[0] for c in cuts}
     return cuts + [(i, 0, int(sizes[i]), int(put[i])) for i in range(len(sizes)) if i not in whole]

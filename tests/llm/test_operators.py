@@ -17,7 +17,7 @@ from lakeprep.llm.language import identify_languages, learn_languages
 from lakeprep.llm.language_model import score_documents
 from lakeprep.llm.line_quality import judge_lines, learn_line_model
 from lakeprep.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from lakeprep.llm.packing import pack_documents
+from lakeprep.llm.packing import fill_gaps, first_fit_decreasing, pack_documents
 from lakeprep.llm.quality_grade import grade_documents, learn_grades
 from lakeprep.llm.surrogates import replace_entities
 from lakeprep.llm.token_counts import count_tokens
@@ -75,6 +75,18 @@ def test_packing_is_a_round_trip(docs):
     assert len(sequences) * 512 <= 1.05 * sum(map(len, ids.values())) + 512
 
 
+def test_pieces_stay_when_the_gaps_run_out_between_two():
+    sizes = np.array([2003] * 4 + [60] * 3)
+    cuts = fill_gaps(sizes, first_fit_decreasing(sizes, 2048), 2048, 32)
+    held = Counter()
+    for piece, _, size, sequence in cuts:
+        held[sequence] += size
+    assert max(held.values()) <= 2048
+    for i, whole in enumerate(sizes):
+        parts = sorted((at, size) for piece, at, size, _ in cuts if piece == i)
+        assert [at for at, _ in parts] == [0, *np.cumsum([size for _, size in parts])[:-1]] and sum(size for _, size in parts) == whole
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(100, 300)
     edited = [base.replace(w, "zzzzz", 1) for w in base.split()[40:200:40]]
