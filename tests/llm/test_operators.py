@@ -100,6 +100,18 @@ def test_near_duplicates_share_a_class(spark):
     assert sorted(r[0] for r in drop_near_duplicates(table.union(table.filter("doc_id = 0"))).select("doc_id").collect()) == [0, *range(n, n + 5)]
 
 
+def test_edited_copies_without_their_original_share_a_class(spark):
+    words, draw, texts = prose(110, 300).split(), np.random.default_rng(5), []
+    for _ in range(200):
+        copy = list(words)
+        for at in draw.choice(300, 3, replace=False):
+            copy[at] = "".join(draw.choice(list("qrstuvwxyz"), 8))
+        texts.append(" ".join(copy))
+    # most pairs are below the limit, and no copy is close to all others: only chains link them
+    rows = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in rows} == {0}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_copies(docs):
     rows = score_documents(docs.withColumn("train", F.expr("doc_id is not null and doc_id % 7 <> 2")), "train").collect()
     texts = [(r["doc_id"], r["text"]) for r in docs.collect()]
