@@ -18,20 +18,20 @@ PERIOD = "month"
 
 
 def list_intervals(changes: DataFrame) -> DataFrame:
-    """(``entry``, ``category``, ``valid_from``, ``valid_to``): when each entry was listed.
+    """(``entry``, ``category``, ``valid_from``, ``valid_to``): when each entry was listed in each category.
 
     ``changes`` has ``entry``, ``category``, ``action`` ('add' or 'remove') and ``changed_at``.
     An interval lasts from an addition up to, but not including, the next removal, or without
     end (null). Of changes at the same moment a removal counts last; repeated additions
-    extend an interval, and a removal without an addition has no effect. Entries are compared
+    extend an interval, and a removal without an addition in its category has no effect. Entries are compared
     in lower case, without scheme, ``www.`` and closing slash. Rows with a null entry, action
     or time don't count. One entry's changes are sorted in one task: they are few, since people make them."""
     entry = F.regexp_replace(F.lower(F.trim("entry")), "^[a-z]+://|/+$", "")
     entry = F.regexp_replace(entry, "^www[.]", "")
     known = changes.select(entry.alias("entry"), "category", F.lower("action").alias("action"), F.col("changed_at").cast("timestamp").alias("valid_from"))
     known = known.filter("entry <> '' and action in ('add', 'remove') and valid_from is not null")
-    at = known.groupBy("entry", "valid_from").agg(F.max("action").alias("action"), F.max("category").alias("category"))  # 'remove' > 'add'
-    order = Window.partitionBy("entry").orderBy("valid_from")
+    at = known.groupBy("entry", "category", "valid_from").agg(F.max("action").alias("action"))  # 'remove' > 'add'
+    order = Window.partitionBy("entry", "category").orderBy("valid_from")
     turns = at.withColumn("before", F.lag("action", 1, "remove").over(order)).filter("action <> before")
     return turns.withColumn("valid_to", F.lead("valid_from").over(order)).filter("action = 'add'").select("entry", "category", "valid_from", "valid_to")
 
@@ -51,7 +51,7 @@ def url_keys(url: str) -> Column:
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` (``url``, ``fetched_at``) with ``listed_entry``, ``listed_category``,
-    ``listed_since`` and ``blocked``: the most specific entry in force at the fetch time.
+    ``listed_since`` and ``blocked``: the most specific entry in force at the fetch time, with the first by name of its categories.
 
     Every row stays. Without a URL, a fetch time or a match, ``blocked`` is false and the
     others are null; repeated rows are judged alike; input columns named like the new ones

@@ -154,6 +154,12 @@ def test_captures_are_judged_as_of_their_fetch_time(spark):
     assert {r["id"]: r["listed_entry"] for r in rows} == {0: None, 1: "bad.example", 2: None, 3: "ok.example/x", 4: None, 5: None, 6: None}
 
 
+def test_an_entry_stays_listed_in_its_other_category(spark):
+    changes = spark.createDataFrame([("two.example", "ads", "add", "2031-01-01"), ("two.example", "malware", "add", "2031-01-01"), ("two.example", "ads", "remove", "2031-02-01")], "entry string, category string, action string, changed_at string")
+    visits = spark.createDataFrame([("http://two.example/a", "2031-03-01")], "url string, fetched_at string")
+    assert [(r["blocked"], r["listed_category"]) for r in judge_captures(visits, changes).collect()] == [(True, "malware")]
+
+
 def test_language_grades_and_line_quality_on_held_out_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
