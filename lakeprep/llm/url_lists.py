@@ -36,15 +36,15 @@ def list_intervals(changes: DataFrame) -> DataFrame:
     return turns.withColumn("valid_to", F.lead("valid_from").over(order)).filter("action = 'add'").select("entry", "category", "valid_from", "valid_to")
 
 
-def url_keys(url: str) -> Column:
+def url_keys(url: str, levels: int) -> Column:
     """The entries that a URL can match, as an array from the most specific down:
-    its path prefixes (eight levels), its domain, then the parent domains."""
+    its path prefixes of up to ``levels`` steps, its domain, then the parent domains."""
     bare = F.regexp_replace(F.lower(F.trim(url)), "^[a-z]+://|[?#].*$", "")
     bare = F.regexp_replace(bare, "^[^/@]*@", "")
     host = F.regexp_replace(F.regexp_extract(bare, "^([^/:]*)", 1), "^www[.]|[.]$", "")
     steps = F.filter(F.split(F.regexp_extract(bare, "^[^/]*/(.*)$", 1), "/"), lambda x: x != "")
     labels = F.split(host, "[.]")
-    paths = F.transform(F.sequence(F.least(F.size(steps), F.lit(8)), F.lit(0), F.lit(-1)), lambda n: F.concat_ws("/", host, F.slice(steps, 1, n)))
+    paths = F.transform(F.sequence(F.least(F.size(steps), F.lit(levels)), F.lit(0), F.lit(-1)), lambda n: F.concat_ws("/", host, F.slice(steps, 1, n)))
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
     return F.when(host != "", F.array_distinct(F.concat(paths, parents)))
 
@@ -62,13 +62,14 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     visits = captures.select(F.col("url").alias("url_"), moment.alias("at_")).filter("url_ is not null and at_ is not null").distinct()
     span = visits.agg(F.min("at_"), F.max("at_")).first()
     intervals = list_intervals(changes)
+    deepest = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     if span[0] is not None:
         last = F.least(F.coalesce("valid_to", F.lit(span[1])), F.lit(span[1]))
         first = F.greatest("valid_from", F.lit(span[0]))
         intervals = intervals.filter(first <= last).withColumn("period", F.explode(F.sequence(F.trunc(first, PERIOD), F.trunc(last, PERIOD), F.expr("interval 1 month"))))
     else:
         intervals = intervals.withColumn("period", F.current_date()).filter("false")
-    keys = visits.select("url_", "at_", F.trunc("at_", PERIOD).alias("period"), F.posexplode(url_keys("url_")).alias("rank", "entry"))
+    keys = visits.select("url_", "at_", F.trunc("at_", PERIOD).alias("period"), F.posexplode(url_keys("url_", deepest)).alias("rank", "entry"))
     inside = (F.col("at_") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at_") < F.col("valid_to")))
     hits = keys.join(intervals, ["entry", "period"]).filter(inside)
     hits = hits.groupBy("url_", "at_").agg(F.min(F.struct("rank", "entry", "category", "valid_from")).alias("hit"))

@@ -160,6 +160,13 @@ def test_an_entry_stays_listed_in_its_other_category(spark):
     assert [(r["blocked"], r["listed_category"]) for r in judge_captures(visits, changes).collect()] == [(True, "malware")]
 
 
+def test_entries_with_deep_paths_match(spark):
+    entry = "deep.example/" + "/".join("abcdefghijkl")
+    changes = spark.createDataFrame([(entry, "ads", "add", "2031-01-01")], "entry string, category string, action string, changed_at string")
+    visits = spark.createDataFrame([(f"http://{entry}{end}", "2031-03-01") for end in ("", "/m?n", "m")], "url string, fetched_at string")
+    assert {r["url"][len(entry) + 7 :]: r["blocked"] for r in judge_captures(visits, changes).collect()} == {"": True, "/m?n": True, "m": False}
+
+
 def test_language_grades_and_line_quality_on_held_out_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
