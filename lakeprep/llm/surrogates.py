@@ -1,7 +1,7 @@
 """Replace personal data by consistent stand-ins.
 
-E-mail and IP addresses, phone and card numbers, secret keys, and names after a title are
-found by pattern. Each distinct entity of the whole corpus gets one surrogate of its kind,
+E-mail and IP addresses, phone, card, account (IBAN) and social security numbers, secret keys,
+and names after a title are found by pattern. Each distinct entity of the whole corpus gets one surrogate of its kind,
 drawn with a secret key: the same entity reads the same everywhere, however it is written,
 and two entities never share one. A surrogate keeps the format of what it replaces, for names
 also the script and the gender.
@@ -26,14 +26,18 @@ PATTERN = "|".join(
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
         rf"(?<![\p{{L}}\p{{N}}]){TITLE}\.? \p{{Lu}}\p{{L}}{{1,30}}(?:[ -]\p{{Lu}}\p{{L}}{{1,30}}){{0,2}}",
         r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-        r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)",
-        r"(?<![\w+])\+\d{8,15}(?!\d)",
+        r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[0-9A-Fa-f:]*::)(?=[0-9A-Fa-f:]*[0-9A-Fa-f]{3})(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4})(?![\w:])",
+        r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?=[A-Z0-9 ]{0,10}\d{3})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+        r"(?<![\w+.-])(?!000|666|9)\d{3}[ -]\d{2}[ -]\d{4}(?![\w-])",
         r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
+        r"(?<![\w+])\+\d(?:[ .()/-]{0,2}\d){7,14}(?!\d)",
+        r"(?<![\w+(.-])(?:0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{4}|\d{3} \d{3}[ .-]\d{4})(?!\d)",
+        r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)",
         r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
     ]
 )
 #: What a text with personal data has at least; much quicker to look for.
-HINT = rf"[0-9@]|{TITLE}\.? \p{{Lu}}"
+HINT = rf"[0-9@]|:[A-Fa-f]{{0,4}}:|{TITLE}\.? \p{{Lu}}"
 
 # Given names by script and gender.
 GIVEN = {
@@ -72,6 +76,9 @@ CASE
            WHEN mention RLIKE '^(?:{FEMALE})[^\\\\p{{L}}]' THEN 'given_f' ELSE 'given_m' END AS kind,
       lower(word) AS entity, word AS shown))
   WHEN mention RLIKE '^[0-9]+([.][0-9]+){{3}}$' THEN array(struct('ip' AS kind, mention AS entity, mention AS shown))
+  WHEN mention RLIKE '^[0-9A-Fa-f]*:' THEN array(struct('ipv6' AS kind, lower(mention) AS entity, mention AS shown))
+  WHEN mention RLIKE '^[A-Z]{{2}}[0-9]{{2}}[A-Z0-9 ]+$' THEN array(struct('iban' AS kind, lower(replace(mention, ' ', '')) AS entity, mention AS shown))
+  WHEN mention RLIKE '^[0-9]{{3}}[ -][0-9]{{2}}[ -][0-9]{{4}}$' THEN array(struct('ssn' AS kind, {_digits('mention')} AS entity, mention AS shown))
   WHEN mention RLIKE '^[0-9A-Fa-f]{{32,}}$' THEN array(struct('secret' AS kind, lower(mention) AS entity, mention AS shown))
   WHEN mention RLIKE '^[0-9 -]+$' AND length({_digits('mention')}) >= 13 THEN array(struct('card' AS kind, {_digits('mention')} AS entity, mention AS shown))
   ELSE array(struct('phone' AS kind, {_digits('mention')} AS entity, mention AS shown))
@@ -112,9 +119,11 @@ def _surrogate(key: str) -> Column:
     phone = F.concat(F.substring("entity", F.lit(1), country), F.substring(digits, F.lit(1), F.length("entity") - country))
     secret = F.substring(F.concat(draw(3), draw(4)), F.lit(1), F.length("entity"))
     ip = F.concat_ws(".", number(5) % 223 + 1, number(6) % 256, number(7) % 256, number(8) % 254 + 1)
+    ipv6 = F.concat_ws(":", F.lit("2001:db8"), *(F.substring(draw(3), 4 * k + 1, 4) for k in range(6)))
+    iban = F.concat(F.substring("entity", 1, 2), F.substring(like(entity), F.lit(3), F.length("entity")))
     given = {g: by_script(*(pieces(GIVEN[s, g], F.col("attempt") + 1, "-") for s in ("latin", "cyrillic"))) for g in "mf"}
     surname = by_script(*(F.initcap(pieces(SYLLABLES[s], F.col("attempt") + 3, "")) for s in ("latin", "cyrillic")))
-    kinds = {"email": email, "ip": ip, "secret": secret, "card": F.substring(digits, F.lit(1), F.length("entity")), "given_m": given["m"], "given_f": given["f"], "surname": surname}
+    kinds = {"email": email, "ip": ip, "ipv6": ipv6, "iban": iban, "ssn": F.substring(digits, 1, 9), "secret": secret, "card": F.substring(digits, F.lit(1), F.length("entity")), "given_m": given["m"], "given_f": given["f"], "surname": surname}
     return reduce(lambda done, kind: F.when(F.col("kind") == kind, kinds[kind]).otherwise(done), kinds, F.when(entity.isNotNull(), phone))
 
 
@@ -141,7 +150,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 SHOWN = f"""
 CASE
   WHEN kind IS NULL THEN shown
-  WHEN kind IN ('phone', 'card') THEN array_join(transform(sequence(1, length(shown)), i ->
+  WHEN kind = 'iban' THEN upper(array_join(transform(sequence(1, length(shown)), i ->
+    CASE WHEN substring(shown, i, 1) = ' ' THEN ' ' ELSE substring(surrogate, length(replace(substring(shown, 1, i), ' ', '')), 1) END), ''))
+  WHEN kind IN ('phone', 'card', 'ssn') THEN array_join(transform(sequence(1, length(shown)), i ->
     CASE WHEN substring(shown, i, 1) RLIKE '[0-9]'
          THEN substring(surrogate, length({_digits('substring(shown, 1, i)')}), 1)
          ELSE substring(shown, i, 1) END), '')

@@ -147,6 +147,19 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.fullmatch(r"Frau \w+ (\w+) and Mr\. \1", found[2]) and "Klein" not in found[2]
 
 
+def test_personal_data_is_found_in_its_usual_formats(spark):
+    # made up for the test, or examples from the formats' descriptions
+    shown = ["830 555 5433", "+1 830 555 5433", "+44 20 7946 0958", "+49 30 5550 1234", "+33 1 99 00 12 34", "01 99 00 12 34", "020 7946 0958", "+1 (830) 555-5433", "2001:db8:85a3::8a2e:370:7334", "2001:db8:0:0:1:0:0:1", "fe80::1", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "078-05-1120", "4111 1111 1111 1111"]
+    plain = ["on 01.02.2031 12:30:45", "std::vector", "12 345 678 in 2031"]
+    table = spark.createDataFrame(list(enumerate([f"see {x}, please" for x in shown] + plain)), "doc_id long, text string")
+    found = [r["text"] for r in replace_entities(table, "key").orderBy("doc_id").collect()]
+    assert found[len(shown) :] == plain
+    for old, new in zip(shown, found):
+        assert re.fullmatch("see [^,]+, please", new) and old not in new
+        if "::" not in old and "db8" not in old:
+            assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", new[4:-8])) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", old))
+
+
 def test_captures_are_judged_as_of_their_fetch_time(spark):
     changes = spark.createDataFrame([("Bad.example", "ads", "add", "2031-01-10"), ("bad.example", "ads", "remove", "2031-03-05"), ("ok.example/x", "spam", "add", "2031-02-01"), (None, None, "add", None)], "entry string, category string, action string, changed_at string")
     visits = [("http://www.bad.example/a", "2031-01-09"), ("http://m.bad.example/a?b", "2031-01-10"), ("http://bad.example", "2031-03-05"), ("https://ok.example/x/y", "2031-06-01"), ("https://ok.example/xy", "2031-06-01"), (None, "2031-02-01"), ("http://bad.example", None)]
