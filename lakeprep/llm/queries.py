@@ -22,6 +22,7 @@ from lakeprep.llm.packing import pack_documents
 from lakeprep.llm.quality_grade import grade_documents, learn_grades
 from lakeprep.llm.surrogates import replace_entities
 from lakeprep.llm.token_counts import count_tokens
+from lakeprep.llm.toxicity import learn_toxicity, score_toxicity
 from lakeprep.session import read_table
 
 #: Key of the surrogates; set SURROGATE_KEY to one of your own.
@@ -105,3 +106,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the rated ones by id."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratings = read_table(spark, folder, "labels").filter(fold(3) != 1)
+    return score_toxicity(docs.withColumn("held_out", fold(3) == 1), learn_toxicity(docs, ratings)).drop("text")
