@@ -12,6 +12,8 @@ key has more rows than a run has nodes, however large a group is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def number_in_groups(rows: DataFrame, order: list[str]) -> DataFrame:
     before = F.sum("rows_").over(group.orderBy("part_").rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.select("group_", "part_", (F.coalesce(before, F.lit(0)) - F.col("first_")).alias("shift_"), F.sum("rows_").over(group).alias("n"))
     found = at.withColumn("part_", part).join(runs, ["group_", "part_"])
-    return found.withColumn("i", F.col("at_") + F.col("shift_")).drop("at_", "part_", "shift_")
+    return found.withColumn("i", F.col("at_") + F.col("shift_")).drop("at_", "part_", "shift_").checkpoint()
 
 
 def sibling_index(k: int, arity: int) -> Column:
@@ -81,16 +83,19 @@ def _rise(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], list[DataFrame
 
 def _descend(levels: list[DataFrame], alone: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
     """The leaves with their ``path``: a node's siblings, then its parent's path. The last node of
-    a group goes on with the ``path`` that ``above`` has for the group, and all get its other columns."""
+    a group, at its ``height``, goes on with the ``path`` that ``above`` has for the group. All nodes
+    get the other columns of ``above`` too. Levels are stored one by one, as a plan of them all is slow to make."""
     below = None
     for level in reversed(range(len(alone))):
-        found = alone[level].join(above, "group_")
+        last = above.filter(F.col("height") == level).drop("height")
+        found = last.withColumn("i", F.lit(0).cast("long")) if level else alone[0].join(last, "group_")
         if level < len(levels):
-            parents = below.select(F.col("i").alias("parent"), *above.columns)
-            nodes = levels[level].withColumn("parent", F.floor(F.col("i") / arity)).join(parents, ["group_", "parent"])
+            parents = below.withColumnRenamed("i", "parent")
+            nodes = levels[level] if level == 0 else levels[level].drop("n", "digest")
+            nodes = nodes.withColumn("parent", F.floor(F.col("i") / arity)).join(parents, ["group_", "parent"])
             nodes = nodes.withColumn("path", F.concat(F.array(F.struct("left", "right")), "path"))
             found = found.unionByName(nodes.drop("parent", "left", "right"))
-        below = found
+        below = found.select("group_", "i", *last.columns[1:]).checkpoint() if level else found
     return below
 
 
@@ -109,14 +114,11 @@ def build_manifest(leaves: DataFrame, group: str, order: list[str], arity: int =
     nodes = leaves.drop("subroot", "root", "path").withColumns({"group_": named, "digest": F.unhex("leaf")})
     levels, alone = _rise(number_in_groups(nodes, [*order, "digest"]), arity)
 
-    subroots = alone[0].select("group_", "digest")
-    for nodes in alone[1:]:
-        subroots = subroots.union(nodes.select("group_", "digest"))
-    groups = subroots.select(F.lit("").alias("group_"), F.col("group_").alias("name"), F.col("digest").alias("subroot"), "digest")
-    upper, last = _rise(number_in_groups(groups, ["name"]), arity)
+    last = [nodes.select(F.lit("").alias("group_"), F.col("group_").alias("name"), F.lit(height).alias("height"), F.col("digest").alias("subroot"), "digest") for height, nodes in enumerate(alone)]
+    upper, root = _rise(number_in_groups(reduce(DataFrame.union, last), ["name"]).withColumnRenamed("height", "height_"), arity)
     no_path = F.array().cast("array<struct<left:binary,right:binary>>")
-    above = last[-1].select("group_", F.col("digest").alias("root"), no_path.alias("path"))
-    above = _descend(upper, last, above, arity).select(F.col("name").alias("group_"), "subroot", "root", "path").checkpoint()
+    above = root[-1].select("group_", F.lit(len(root) - 1).alias("height"), F.col("digest").alias("root"), no_path.alias("path"))
+    above = _descend(upper, root, above, arity).select(F.col("name").alias("group_"), F.col("height_").alias("height"), "subroot", "root", "path").checkpoint()
     return _descend(levels, alone, above, arity).drop("group_", "digest", "i", "n")
 
 
