@@ -74,6 +74,14 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(c.rlike(DATETIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def clock_seconds(col: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ as written, with its fraction,
+    as DECIMAL. No time zone is applied, so differences hold across clock changes."""
+    c = _c(col)
+    whole = F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return whole.cast("decimal(18,0)") + F.extract(F.lit("SECOND"), c)
+
+
 def parse_as(col: Column | str, target_type: str) -> Column:
     """Parse text into ``target_type`` with the lenient rules above.
 

@@ -26,15 +26,19 @@ from lakeprep.operators.aggregate import preview as preview_rows
 from lakeprep.plans import reports, staging
 from lakeprep.plans.gold import build_gold as write_gold
 from lakeprep.plans.gold import gold_totals
-from lakeprep.session import read_table, work_path
+from lakeprep.plans.gold import gold_versions as versions_of_gold
+from lakeprep.session import read_table, unique_name, work_path
+from lakeprep.sinks.tables import table_replace
 from lakeprep.sources.files import landing_manifest as manifest_of
 from lakeprep.trips import (
+    CHARGES,
     FARE,
     GOLD_KEYS,
     PICKUP,
     PICKUP_ZONE,
     SOURCE_FILE,
     TARGET_TYPES,
+    TOTAL_CHARGE,
     TOTAL_FARE,
     TRIP_COLUMNS,
     TRIP_MAPPING,
@@ -122,10 +126,20 @@ def duplicate_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of landed files with exactly the same lines."""
+    """Pairs of landed files with the same distinct lines."""
     return quality.matching_files(_lines(spark, tables_dir), TRIP_COLUMNS, SOURCE_FILE)
 
 
+def charge_gaps_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines whose charges don't add up to their total."""
+    return quality.charge_gaps_by_file(_lines(spark, tables_dir), CHARGES, TOTAL_CHARGE, SOURCE_FILE)
+
+
+def zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and fares from each pickup zone to each dropoff zone, and back."""
+    return reports.zone_flows(_lines(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
+
+
 def resend_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per re-delivered file: both line counts and the lines only one delivery holds."""
     return quality.delivery_differences(_lines(spark, tables_dir), TRIP_COLUMNS, SOURCE_FILE)
@@ -190,6 +204,15 @@ def serving_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.totals_diff(old, gold, GOLD_KEYS, TOTAL_FARE)
 
 
+def gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of gold under a daily schedule, written as a catalog table."""
+    database = unique_name("history")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work_path(spark, database)}'")
+    versions = versions_of_gold(_lines(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
+    table_replace(spark, versions, f"{database}.gold_versions")
+    return spark.table(f"{database}.gold_versions")
+
+
 # ---------------------------------------------------------------------------
 # Staging jobs
 # ---------------------------------------------------------------------------
@@ -259,6 +282,11 @@ def dispatches_by_base_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dispatches_by_base_day(_dispatch(spark, tables_dir))
 
 
+def dispatch_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dispatch, the next taxi pickup in its zone and the seconds until then."""
+    return reports.dispatch_waits(_dispatch(spark, tables_dir), _lines(spark, tables_dir))
+
+
 def drop_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dispatch feed without four nested fields."""
     paths = [("vehicle", "ehail_ref"), ("meta", "src_system"), ("stops", "memo"), ("stops", "fees", "code")]

@@ -106,12 +106,13 @@ def refresh_plain(
     glob: str = "*.csv",
     show: bool = True,
     history_table: str | None = None,
-    delimiter: str = ",",
+    delimiter: str | None = ",",
 ) -> DataFrame | None:
     """Plain refresh. Returns the serving table's rows, or None when no file
     matching ``glob`` has landed (then nothing is written and the serving table,
     if any, keeps its rows). With ``history_table``, each successful refresh
-    appends one ``refresh_summary`` row to it."""
+    appends one ``refresh_summary`` row to it. With ``delimiter`` None, files of
+    different layouts may lie in the folder (see ``stage_plain_folder``)."""
     if not has_files(spark, layout.raw, glob):
         return spark.table(table) if spark.catalog.tableExists(table) else None
     stage_plain_folder(spark, layout.raw, layout.staging, glob, delimiter)

@@ -1,42 +1,7 @@
-WITH per_line AS (
-  SELECT source_file, vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, ratecodeid, pulocationid, dolocationid, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge, count(*) AS n
-  FROM trip_lines
-  GROUP BY ALL
-),
-per_file AS (
-  SELECT source_file, sum(n) AS lines, count(*) AS distinct_lines FROM per_line GROUP BY source_file
-),
-matched AS (
-  SELECT a.source_file AS file_a, b.source_file AS file_b, count(*) AS matched
-  FROM per_line a JOIN per_line b
-    ON a.source_file < b.source_file AND a.n = b.n
-    AND a.vendorid IS NOT DISTINCT FROM b.vendorid
-    AND a.lpep_pickup_datetime IS NOT DISTINCT FROM b.lpep_pickup_datetime
-    AND a.lpep_dropoff_datetime IS NOT DISTINCT FROM b.lpep_dropoff_datetime
-    AND a.store_and_fwd_flag IS NOT DISTINCT FROM b.store_and_fwd_flag
-    AND a.ratecodeid IS NOT DISTINCT FROM b.ratecodeid
-    AND a.pulocationid IS NOT DISTINCT FROM b.pulocationid
-    AND a.dolocationid IS NOT DISTINCT FROM b.dolocationid
-    AND a.passenger_count IS NOT DISTINCT FROM b.passenger_count
-    AND a.trip_distance IS NOT DISTINCT FROM b.trip_distance
-    AND a.fare_amount IS NOT DISTINCT FROM b.fare_amount
-    AND a.extra IS NOT DISTINCT FROM b.extra
-    AND a.mta_tax IS NOT DISTINCT FROM b.mta_tax
-    AND a.tip_amount IS NOT DISTINCT FROM b.tip_amount
-    AND a.tolls_amount IS NOT DISTINCT FROM b.tolls_amount
-    AND a.ehail_fee IS NOT DISTINCT FROM b.ehail_fee
-    AND a.improvement_surcharge IS NOT DISTINCT FROM b.improvement_surcharge
-    AND a.total_amount IS NOT DISTINCT FROM b.total_amount
-    AND a.payment_type IS NOT DISTINCT FROM b.payment_type
-    AND a.trip_type IS NOT DISTINCT FROM b.trip_type
-    AND a.congestion_surcharge IS NOT DISTINCT FROM b.congestion_surcharge
-  GROUP BY 1, 2
-),
-pairs AS (
-  SELECT m.file_a, m.file_b, CAST(fa.lines AS BIGINT) AS lines
-  FROM matched m
-  JOIN per_file fa ON fa.source_file = m.file_a
-  JOIN per_file fb ON fb.source_file = m.file_b
-  WHERE fa.lines = fb.lines AND m.matched = fa.distinct_lines AND m.matched = fb.distinct_lines
+WITH per_file AS (
+  SELECT source_file, count(*) AS lines, count(DISTINCT line) AS distinct_lines, list_sort(list(DISTINCT line)) AS content
+  FROM (SELECT source_file, to_json([vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, ratecodeid, pulocationid, dolocationid, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge])::VARCHAR AS line FROM trip_lines)
+  GROUP BY source_file
 )
-SELECT file_a, file_b, lines FROM pairs
+SELECT a.source_file AS file_a, b.source_file AS file_b, a.distinct_lines, a.lines AS lines_a, b.lines AS lines_b
+FROM per_file a JOIN per_file b ON a.content = b.content AND a.source_file < b.source_file

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.tokens import (
@@ -16,9 +16,9 @@ from lakeprep.functions.tokens import (
 from lakeprep.operators.emptiness import drop_empty_fields
 from lakeprep.operators.fields import drop_columns
 from lakeprep.operators.mapping import Mapping, apply_mapping
-from lakeprep.operators.quality import first_bad_column, matching_files
+from lakeprep.operators.quality import equal_files, first_bad_column
 from lakeprep.sinks.files import clustered_by, parquet_append, parquet_overwrite
-from lakeprep.sources.files import csv_scan
+from lakeprep.sources.files import csv_scan, mixed_csv_scan
 from lakeprep.trips import (
     DROPPED_ON_PLAIN_PATH,
     SOURCE_FILE,
@@ -51,12 +51,18 @@ def stage_plain_folder(
     source: str,
     destination: str,
     glob: str = "*.csv",
-    delimiter: str = ",",
+    delimiter: str | None = ",",
 ) -> None:
     """The daily plain transform: read every ``glob`` file of the landing folder
-    with its header (all text; files with a different header order are
-    rejected), drop ``congestion_surcharge`` and overwrite staging."""
-    lines = csv_scan(spark, source, delimiter=delimiter, glob=glob, with_source_file=False)
+    with its header (all text), drop ``congestion_surcharge`` and overwrite staging.
+
+    With a ``delimiter`` all files must share one header; a different one is rejected.
+    With None, each file is read by its own header line, which tells its delimiter, column
+    order and the case of its names."""
+    if delimiter is None:
+        lines = mixed_csv_scan(spark, source, glob)
+    else:
+        lines = csv_scan(spark, source, delimiter=delimiter, glob=glob, with_source_file=False)
     stage_plain(lines, destination, drop=(DROPPED_ON_PLAIN_PATH,))
 
 
@@ -68,27 +74,15 @@ def copies_to_skip(
 ) -> DataFrame:
     """Files whose content equals an earlier-landed file's: (file, copy_of).
 
-    Files with equal content form a set; the one with the smallest earliest
-    ``landed_at`` (ties: smaller name) is kept, every other member is skipped.
-    Content equality is exact (see ``operators.quality.matching_files``).
+    Files with the same distinct lines form a set (see ``operators.quality.equal_files``).
+    The one with the smallest earliest ``landed_at`` is kept (files that never landed come
+    last, ties by name); every other member is skipped as its copy.
     """
-    first = arrivals.groupBy(F.col("file_name").alias("_f")).agg(F.min("landed_at").alias("_t"))
-    pairs = matching_files(lines, columns, file_col).select("file_a", "file_b")
-    both = pairs.unionByName(pairs.select(F.col("file_b").alias("file_a"), F.col("file_a").alias("file_b")))
-    ta = first.select(F.col("_f").alias("file_a"), F.col("_t").alias("t_a"))
-    tb = first.select(F.col("_f").alias("file_b"), F.col("_t").alias("t_b"))
-    timed = both.join(ta, "file_a", "left").join(tb, "file_b", "left")
-    # file_a is a copy when its partner file_b landed first (ties: smaller name).
-    earlier = (
-        (F.col("t_b") < F.col("t_a"))
-        | (F.col("t_a").isNull() & F.col("t_b").isNotNull())
-        | (F.col("t_a").eqNullSafe(F.col("t_b")) & (F.col("file_b") < F.col("file_a")))
-    )
-    return (
-        timed.where(earlier)
-        .groupBy(F.col("file_a").alias(file_col))
-        .agg(F.min_by("file_b", F.struct("t_b", "file_b")).alias("copy_of"))
-    )
+    first = arrivals.groupBy(F.col("file_name").alias(file_col)).agg(F.min("landed_at").alias("_at"))
+    members = equal_files(lines, columns, file_col).join(first, file_col, "left")
+    order = F.struct(F.col("_at").isNull(), F.col("_at"), F.col(file_col))
+    copy_of = F.min_by(file_col, order).over(Window.partitionBy("set"))
+    return members.select(file_col, copy_of.alias("copy_of")).where(F.col(file_col) != F.col("copy_of"))
 
 
 def stage_plain_without_resends(
@@ -100,7 +94,7 @@ def stage_plain_without_resends(
     file_col: str = SOURCE_FILE,
 ) -> None:
     """Plain staging that takes re-delivered content once: among files with
-    identical lines only the first to land is staged. The skipped files and the
+    the same distinct lines only the first to land is staged. The skipped files and the
     file each one copies are written to ``skipped_destination``."""
     skipped = copies_to_skip(lines, arrivals, columns, file_col)
     parquet_overwrite(skipped, skipped_destination)

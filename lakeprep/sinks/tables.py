@@ -22,6 +22,10 @@ from lakeprep.trips import SERVING_SCHEMA
 VERSION_MARK = "__version-"
 
 
+def _version_path(base: str) -> str:
+    return f"{base}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote(f.name)} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
@@ -32,11 +36,19 @@ def create_table(
     schema: T.StructType = SERVING_SCHEMA,
     location: str | None = None,
 ) -> None:
-    """Create the namespace and the table if missing (an existing one is kept)."""
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{where}")
+    """Create the namespace and the table if missing (an existing one is kept).
+
+    Without a ``location`` the table starts in a version folder of its own, so it can be
+    created again, empty, after it was dropped. Dropping it leaves its files."""
+    database, _, name = table.rpartition(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(table):
+        return
+    if not location:
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        location = _version_path(f"{home.rstrip('/')}/{name.strip('`')}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
 def create_serving_table(spark: SparkSession, table: str, location: str | None = None) -> None:
@@ -80,7 +92,7 @@ def _replace_from(spark: SparkSession, rows: DataFrame, table: str) -> None:
     the table to it. The version before stays for readers that still use it; of older
     ones, those that this process wrote are removed."""
     base = table_location(spark, table).split(VERSION_MARK)[0]
-    version = f"{base}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    version = _version_path(base)
     rows.write.parquet(version)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
     spark.catalog.refreshTable(table)
@@ -97,6 +109,13 @@ def table_load_replace(spark: SparkSession, path: str, table: str) -> None:
     _replace_from(spark, rows, table)
 
 
+def table_replace(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Replace all rows of ``table`` with ``rows``, creating the table with their columns
+    if missing. A write that fails leaves the old rows in place."""
+    create_table(spark, table, rows.schema)
+    _replace_from(spark, conform(spark, rows, table), table)
+
+
 def table_upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str]) -> None:
     """Merge ``updates`` into ``table`` by ``keys`` (NULL matches NULL): rows of a
     key present in ``updates`` are replaced by the update row, other rows are kept,

@@ -8,6 +8,11 @@ string, so the two survive a round trip through a landing file.
 
 from __future__ import annotations
 
+import csv
+import re
+import urllib.parse
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +92,60 @@ def csv_scan(
     return df
 
 
+DELIMITERS = ",;\t|"
+
+
+def _header_cells(header: str) -> tuple[str, tuple[str, ...]]:
+    """The delimiter of a header line (the candidate that cuts it into most cells) and
+    its column names in lower case."""
+    cuts = {d: next(csv.reader([header], delimiter=d), []) for d in DELIMITERS}
+    delimiter = max(DELIMITERS, key=lambda d: len(cuts[d]))
+    return delimiter, tuple(name.strip().lower() for name in cuts[delimiter])
+
+
+def csv_layouts(spark: SparkSession, path: str, glob: str | None = None) -> dict[tuple[str, tuple[str, ...]], list[str]]:
+    """The layouts, (delimiter, column names in lower case), of a folder's header CSV
+    files, each with the paths of its files. Files without any line have none.
+
+    A file's header is the first line of its first block; the search is one pass over the
+    text that sends on one line per file."""
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    lines = reader.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    layouts: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect():
+        layouts.setdefault(_header_cells(row["header"]), []).extend(row["files"])
+    return layouts
+
+
+def _literal_path(url: str) -> str:
+    """A file's URL as a path for readers, which take some characters as patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", urllib.parse.unquote(url))
+
+
+def mixed_csv_scan(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Read a folder of header CSV files that differ in delimiter, column order and the
+    case of column names, every column as text.
+
+    A cell belongs to the column that its own file's header names. Names come out in lower
+    case; a column that a file lacks is NULL on its lines. One reader per layout, so the
+    plan grows with the number of layouts, not of files. A header that names a column twice
+    raises."""
+    frames = []
+    for (delimiter, names), files in csv_layouts(spark, path, glob).items():
+        if len(set(names)) < len(names):
+            raise ValueError(f"the header of {files[0]} names a column twice")
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        reader = spark.read.options(**CSV_READ_OPTIONS).option("sep", delimiter).schema(schema)
+        frames.append(reader.csv([_literal_path(f) for f in files]))
+    if not frames:
+        raise ValueError(f"no file with a header line in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a Parquet folder with the schema in its footers (or the one given)."""
     reader = spark.read

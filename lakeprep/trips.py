@@ -51,6 +51,13 @@ DROPOFF = "lpep_dropoff_datetime"
 PICKUP_ZONE = "pulocationid"
 DROPOFF_ZONE = "dolocationid"
 
+# The charges that add up to a line's total.
+CHARGES: list[str] = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "ehail_fee", "improvement_surcharge", "congestion_surcharge",
+]
+TOTAL_CHARGE = "total_amount"
+
 # Identity mapping (source, source type, target, target type) used by typed staging.
 TRIP_MAPPING: list[tuple[str, str, str, str]] = [
     (name, dtype, name, dtype) for name, dtype in TRIP_COLUMN_TYPES

@@ -6,15 +6,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprep.operators.quality import charge_gaps_by_file as quality_gaps
 from lakeprep.operators.quality import duplicate_lines_by_file, key_variants
 from lakeprep.operators.serving import totals_diff
 from lakeprep.plans import reports
+from lakeprep.plans.gold import gold_versions
 from lakeprep.plans.refresh import LakeLayout, refresh_plain, refresh_typed
 from lakeprep.plans.staging import stage_plain_without_resends
 from lakeprep.session import unique_name, work_path
 from lakeprep.sinks import tables
+from lakeprep.sources.files import mixed_csv_scan
 from lakeprep.streaming import hourly_fares_watermarked, incremental_gold
-from lakeprep.trips import TRIP_COLUMNS
+from lakeprep.trips import CHARGES, TOTAL_CHARGE, TRIP_COLUMNS
 
 PICKUP = "2031-01-01 10:00:00"
 
@@ -88,6 +91,68 @@ def test_first_landed_copy_is_staged(spark):
     assert rows(spark.read.parquet(skipped)) == [("late", "tie-a"), ("tie-b", "tie-a")]
 
 
+def test_charges_that_miss_their_total(spark):
+    """Each charge is '1' but for the fare; the sum of the other seven is 7."""
+    table = trips(spark, [("a", "74", PICKUP, PICKUP, "3"), ("a", "74", PICKUP, PICKUP, "x"), ("b", "74", PICKUP, PICKUP, "3.004")])
+    totals = F.when(F.col("fare_amount") == "x", "junk").otherwise(" 10 ")
+    found = quality_gaps(table.withColumn("total_amount", totals), CHARGES, TOTAL_CHARGE, "source_file")
+    assert rows(found) == [("a", 2, 1, 0, 0.0), ("b", 1, 0, 0, 0.0)]
+    found = quality_gaps(table.withColumn("total_amount", F.lit("7.5")), CHARGES, TOTAL_CHARGE, "source_file")
+    assert rows(found) == [("a", 2, 0, 2, -2.0), ("b", 1, 0, 1, -2.504)]
+
+
+def test_flows_and_their_way_back(spark):
+    pairs = [("1", "2"), ("01", "2"), ("1", "1"), ("2", "1"), (None, "2"), ("2", "x")]
+    table = trips(spark, [("a", zone, PICKUP, PICKUP, "1") for zone, _ in pairs]).limit(0)
+    for zone, to in pairs:
+        table = table.unionByName(trips(spark, [("a", zone, PICKUP, PICKUP, "1")]).withColumn("dolocationid", F.lit(to)))
+    zones = spark.createDataFrame([(1, "Harbour")], "location_id long, zone string")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in reports.zone_flows(table, zones).collect()}
+    assert found == {
+        (1, 2): ("Harbour", None, 2, 2.0, 2 / 3, 1),
+        (1, 1): ("Harbour", "Harbour", 1, 1.0, 1 / 3, 1),
+        (2, 1): (None, "Harbour", 1, 1.0, 0.5, 2),
+        (None, 2): (None, None, 1, 1.0, 1.0, 1),
+        (2, None): (None, None, 1, 1.0, 0.5, 1),
+    }
+
+
+def test_gold_versions_follow_the_landing_days(spark):
+    table = trips(spark, [("a.csv", "74", PICKUP, None, "1"), ("a.csv", None, PICKUP, None, "x"), ("b.csv", "74", PICKUP, None, "2"),
+                          ("c.CSV", "74", PICKUP, None, "4"), ("late.csv", "74", PICKUP, None, "8")])
+    landed = [("a.csv", 1, 0), ("a.csv", 7, 0), ("b.csv", 3, 23), ("c.CSV", 1, 1)]
+    arrivals = spark.createDataFrame([(f, datetime.datetime(2031, 1, d, h)) for f, d, h in landed], "file_name string, landed_at timestamp_ntz")
+    day = lambda d: datetime.date(2031, 1, d)
+    found = gold_versions(table, arrivals).drop("trip_type", "payment_type")
+    assert rows(found) == [("74", day(2), day(4), 1, 1.0), ("74", day(4), None, 2, 3.0), (None, day(2), None, 1, None)]
+
+
+def test_next_pickup_within_the_hour_and_days_later(spark):
+    at = lambda text: datetime.datetime.fromisoformat(text)
+    table = trips(spark, [("a", " 074", t, None, "1") for t in ("2031-01-01 10:00:00", "2031-01-01 10:00:00", "2031-01-01 10:30:00", "2031-03-01 00:00:00", "soon")])
+    asked = ["2031-01-01 09:59:59.500000", "2031-01-01 10:00:00", "2031-01-01 10:00:01", "2031-01-01 10:30:01", "2031-03-01 00:00:01"]
+    requests = [(i, 74, at(t)) for i, t in enumerate(asked)] + [(8, None, at(asked[0])), (9, 75, at(asked[0]))]
+    dispatch = spark.createDataFrame(requests, "dispatch_id long, pickup_zone long, requested_at timestamp_ntz")
+    found = {r["dispatch_id"]: (r["next_pickup_at"], r["wait_seconds"]) for r in reports.dispatch_waits(dispatch, table).collect()}
+    assert found == {
+        0: (at("2031-01-01 10:00:00"), 0.5), 1: (at("2031-01-01 10:00:00"), 0.0), 2: (at("2031-01-01 10:30:00"), 1799.0),
+        3: (at("2031-03-01 00:00:00"), 5059799.0), 4: (None, None), 8: (None, None), 9: (None, None),
+    }
+
+
+def test_files_are_read_by_their_own_header(spark):
+    folder = work_path(spark, "t-mixed").removeprefix("file:")
+    os.makedirs(folder)
+    files = {
+        "a.csv": 'x,y\n1,"2;5"\n"",\n', "b [1].csv": 'Y;X\n2,5;1\n', "c.csv": '"X"|"Z"\n3|4\n', "empty.csv": "", "head.csv": "y,x\n", "note.txt": "x\n9\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    found = mixed_csv_scan(spark, folder, "*.csv").select("x", "y", "z")
+    assert rows(found) == sorted([("1", "2;5", None), ("", None, None), ("1", "2,5", None), ("3", None, "4")], key=str)
+
+
 def land(folder, name, lines, sep=","):
     """Write a CSV file of (zone, pickup, fare)."""
     local = folder.removeprefix("file:")

@@ -39,6 +39,10 @@ CASES = {
     "stage_plain_without_resends": "stage_plain_without_resends",
     "rewritten_landing_paths": "rewritten_landing_paths",
     "resend_differences": "resend_differences",
+    "charge_gaps_by_file": "charge_gaps_by_file",
+    "zone_flows": "zone_flows",
+    "gold_versions": "gold_versions",
+    "dispatch_waits": "dispatch_waits",
 }
 
 

@@ -166,13 +166,13 @@ def test_ingest_survives_restarts(spark):
     assert rows == [("a.csv", "5"), ("a.csv", "5"), ("b.csv", "7")]
 
 
-def test_matching_files_is_exact(spark):
+def test_matching_files_compares_distinct_lines(spark):
     df = spark.createDataFrame(
         [("f1", "x"), ("f1", "x"), ("f1", None), ("f2", None), ("f2", "x"), ("f2", "x"), ("f3", "x"), ("f3", None), ("f4", "y")],
         "source_file string, c string",
     )
     pairs = sorted(tuple(r) for r in matching_files(df, ["c"], "source_file").collect())
-    assert pairs == [("f1", "f2", 3)]
+    assert pairs == [("f1", "f2", 2, 3, 3), ("f1", "f3", 2, 3, 2), ("f2", "f3", 2, 3, 2)]
 
 
 def test_typed_and_plain_refresh_agree_on_clean_files(spark):

@@ -72,7 +72,19 @@ def test_file_month_follows_the_file_prefix(spark):
     assert tuple(late_lines_by_file(rows, "f", "t").first()) == (name, 3, 1, 1)
 
 
-def test_identical_files_are_paired_whatever_their_line_order(spark):
-    content = {"a": ["1", "1", None], "b": [None, "1", "1"], "c": ["1", None, "1"], "d": ["1", None, None], "e": ["2"]}
+def test_files_with_the_same_distinct_lines_are_paired(spark):
+    content = {"a": ["1", "1", None], "b": [None, "1"], "c": ["1", None, "1", None], "d": ["1", ""], "e": ["2"], "f": ["1"]}
     rows = spark.createDataFrame([(f, x) for f, lines in content.items() for x in lines], "f string, x string")
-    assert sorted(map(tuple, matching_files(rows, ["x"], "f").collect())) == [("a", "b", 3), ("a", "c", 3), ("b", "c", 3)]
+    assert sorted(map(tuple, matching_files(rows, ["x"], "f").collect())) == [
+        ("a", "b", 2, 3, 2), ("a", "c", 2, 3, 4), ("b", "c", 2, 2, 4)]
+
+
+def test_dropped_table_can_be_created_again(spark, serving):
+    folder = work_path(spark, "again-load")
+    spark.createDataFrame([("1", "1", "1", 1.0)], COLUMNS).write.parquet(folder)
+    table_load_replace(spark, folder, serving)
+    spark.sql(f"DROP TABLE {serving}")
+    create_serving_table(spark, serving)
+    assert totals(spark, serving) == {}
+    table_load_replace(spark, folder, serving)
+    assert totals(spark, serving) == {"1": 1.0}
