@@ -28,8 +28,10 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str | None) -> bytes:
-    """Words of letters in lower case with one blank between them."""
-    return _NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    """Words of letters in lower case with one blank between them; nothing if the text has only
+    other characters, such as fractions or Roman numeral signs."""
+    words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 @dataclass

@@ -73,9 +73,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     inside = (F.col("at_") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at_") < F.col("valid_to")))
     hits = keys.join(intervals, ["entry", "period"]).filter(inside)
     hits = hits.groupBy("url_", "at_").agg(F.min(F.struct("rank", "entry", "category", "valid_from")).alias("hit"))
-    found = captures.join(hits, (F.col("url") == F.col("url_")) & (moment == F.col("at_")), "left")
+    # a struct keeps the captures' columns apart from the names used here
+    rows = captures.select(F.struct("*").alias("row_"))
+    same = (F.col("row_.url") == F.col("url_")) & (F.col("row_.fetched_at").cast("timestamp") == F.col("at_"))
+    found = rows.join(hits, same, "left")
     return found.select(
-        *captures.columns,
+        "row_.*",
         F.col("hit.entry").alias("listed_entry"),
         F.col("hit.category").alias("listed_category"),
         F.col("hit.valid_from").alias("listed_since"),

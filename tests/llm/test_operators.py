@@ -169,8 +169,8 @@ def test_captures_are_judged_as_of_their_fetch_time(spark):
 
 def test_an_entry_stays_listed_in_its_other_category(spark):
     changes = spark.createDataFrame([("two.example", "ads", "add", "2031-01-01"), ("two.example", "malware", "add", "2031-01-01"), ("two.example", "ads", "remove", "2031-02-01")], "entry string, category string, action string, changed_at string")
-    visits = spark.createDataFrame([("http://two.example/a", "2031-03-01")], "url string, fetched_at string")
-    assert [(r["blocked"], r["listed_category"]) for r in judge_captures(visits, changes).collect()] == [(True, "malware")]
+    visits = spark.createDataFrame([("http://two.example/a", "2031-03-01", 1, 2, 3)], "url string, fetched_at string, hit int, url_ int, at_ int")
+    assert [(r["blocked"], r["listed_category"], r["hit"], r["url_"], r["at_"]) for r in judge_captures(visits, changes).collect()] == [(True, "malware", 1, 2, 3)]
 
 
 def test_entries_with_deep_paths_match(spark):
@@ -183,11 +183,11 @@ def test_entries_with_deep_paths_match(spark):
 def test_language_grades_and_line_quality_on_held_out_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 !!")], "doc_id long, text string")
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 !!"), (-4, "½ ² Ⅷ")], "doc_id long, text string")
     test = table.filter("doc_id % 5 = 0").select("doc_id", "text").union(odd)
     found = {r["doc_id"]: r for r in identify_languages(test, learn_languages(table.filter("doc_id % 5 <> 0"))).collect()}
     truth = {r["doc_id"]: r["lang"] for r in table.select("doc_id", "lang").collect()}
-    assert [found[i]["lang_pred"] for i in (-1, -2, -3)] == ["und"] * 3
+    assert [found[i]["lang_pred"] for i in (-1, -2, -3, -4)] == ["und"] * 4
     assert np.mean([found[i]["lang_pred"] == truth[i] for i in found if i >= 0]) > 0.97
 
     rated = labels.filter("doc_id % 5 <> 0")
