@@ -62,14 +62,14 @@ def glob_to_regex(glob: str) -> str:
 
 def csv_scan(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     delimiter: str = ",",
     glob: str | None = None,
     schema: T.StructType | str | None = None,
     with_source_file: bool = True,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a folder of header CSV files, every column as text.
+    """Read a folder (or a list of files) of header CSV files, every column as text.
 
     Column names come from the header. Files whose header differs from the first
     file's (other names or another order) raise instead of being silently
@@ -121,9 +121,9 @@ def csv_layouts(spark: SparkSession, path: str, glob: str | None = None) -> dict
     return layouts
 
 
-def _literal_path(url: str) -> str:
-    """A file's URL as a path for readers, which take some characters as patterns."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", urllib.parse.unquote(url))
+def literal_path(path: str) -> str:
+    """A file's path for readers, which take some characters as patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def mixed_csv_scan(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def mixed_csv_scan(spark: SparkSession, path: str, glob: str | None = None) -> D
             raise ValueError(f"the header of {files[0]} names a column twice")
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
         reader = spark.read.options(**CSV_READ_OPTIONS).option("sep", delimiter).schema(schema)
-        frames.append(reader.csv([_literal_path(f) for f in files]))
+        frames.append(reader.csv([literal_path(urllib.parse.unquote(f)) for f in files]))
     if not frames:
         raise ValueError(f"no file with a header line in {path}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
