@@ -25,7 +25,7 @@ from lakeprep.operators.aggregate import grouped_sum as sum_by_keys
 from lakeprep.operators.aggregate import preview as preview_rows
 from lakeprep.plans import reports, staging
 from lakeprep.plans.gold import build_gold as write_gold
-from lakeprep.plans.gold import gold_totals
+from lakeprep.plans.gold import gold_totals, refresh_months_daily
 from lakeprep.plans.gold import gold_versions as versions_of_gold
 from lakeprep.session import read_table, unique_name, work_path
 from lakeprep.sinks.tables import table_replace
@@ -204,6 +204,13 @@ def serving_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.totals_diff(old, gold, GOLD_KEYS, TOTAL_FARE)
 
 
+def refresh_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold by pickup month after a refresh each midnight. Each refresh rewrites only the
+    months for which new lines have landed, so a late file doesn't force a full rebuild."""
+    lines, arrivals = (read_table(spark, tables_dir, name) for name in ("trip_lines", "landing_files"))
+    return refresh_months_daily(spark, lines, arrivals, work_path(spark, "monthly-gold"))
+
+
 def gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of gold under a daily schedule, written as a catalog table."""
     database = unique_name("history")

@@ -42,6 +42,7 @@ CASES = {
     "charge_gaps_by_file": "charge_gaps_by_file",
     "zone_flows": "zone_flows",
     "gold_versions": "gold_versions",
+    "refresh_touched_months": "refresh_touched_months",
     "dispatch_waits": "dispatch_waits",
 }
 
