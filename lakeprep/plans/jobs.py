@@ -135,6 +135,11 @@ def charge_gaps_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.charge_gaps_by_file(_lines(spark, tables_dir), CHARGES, TOTAL_CHARGE, SOURCE_FILE)
 
 
+def taxis_underway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest number of taxis on the road at the same time, for each day."""
+    return reports.taxis_underway(read_table(spark, tables_dir, "trip_lines"))
+
+
 def zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and fares from each pickup zone to each dropoff zone, and back."""
     return reports.zone_flows(_lines(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))

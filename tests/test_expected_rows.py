@@ -117,6 +117,27 @@ def test_flows_and_their_way_back(spark):
     }
 
 
+def test_taxis_underway_at_the_same_time(spark):
+    times = [
+        ("2031-01-01 23:00:00", "2031-01-02 00:30:00"),
+        ("2031-01-01 23:30:00", "2031-01-02 00:10:00"),
+        ("2031-01-02 00:10:00", "2031-01-02 00:20:00"),  # begins as another ends
+        ("2031-01-03 10:00:00", "2031-01-05 10:00:00"),
+        ("2031-01-05 10:00:00", "2031-01-05 11:00:00"),
+        ("2031-01-06 10:00:00", "2031-01-06 10:00:00"),
+        ("2031-01-06 24:00:00", "2031-01-07 10:00:00"),
+        (None, "2031-01-07 10:00:00"),
+    ]
+    lines = trips(spark, [(name, "1", start, end, "1") for name in ("a", "a-resend") for start, end in times])
+    found = {str(r["day"]): (r["trips"], r["most_underway"], str(r["first_at"])) for r in reports.taxis_underway(lines).collect()}
+    assert found == {
+        "2031-01-01": (2, 2, "2031-01-01 23:30:00"),
+        "2031-01-02": (1, 2, "2031-01-02 00:00:00"),
+        "2031-01-03": (1, 1, "2031-01-03 10:00:00"),
+        "2031-01-05": (1, 1, "2031-01-05 00:00:00"),
+    }
+
+
 def test_gold_versions_follow_the_landing_days(spark):
     table = trips(spark, [("a.csv", "74", PICKUP, None, "1"), ("a.csv", None, PICKUP, None, "x"), ("b.csv", "74", PICKUP, None, "2"),
                           ("c.CSV", "74", PICKUP, None, "4"), ("late.csv", "74", PICKUP, None, "8")])

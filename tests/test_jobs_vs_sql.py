@@ -43,6 +43,7 @@ CASES = {
     "zone_flows": "zone_flows",
     "gold_versions": "gold_versions",
     "refresh_touched_months": "refresh_touched_months",
+    "taxis_underway": "taxis_underway",
     "dispatch_waits": "dispatch_waits",
 }
 
