@@ -20,7 +20,7 @@ from lakeprep.functions.tokens import (
     NULL_AWARE_STRING_TOKENS,
     is_null_token as null_token,
 )
-from lakeprep.operators import emptiness, fields, mapping, quality, serving
+from lakeprep.operators import emptiness, fields, flatten, mapping, quality, serving
 from lakeprep.operators.aggregate import grouped_sum as sum_by_keys
 from lakeprep.operators.aggregate import preview as preview_rows
 from lakeprep.plans import reports, staging
@@ -216,6 +216,17 @@ def refresh_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_months_daily(spark, lines, arrivals, work_path(spark, "monthly-gold"))
 
 
+def load_dispatch_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the nested dispatch feed into flat catalog tables (``dispatches``, ``stops``, ``fees``
+    and ``tags``), replacing their rows; returns the fees."""
+    database = unique_name("dispatch")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work_path(spark, database)}'")
+    feed = read_table(spark, tables_dir, "dispatch_log")
+    for name, rows in flatten.flat_tables(feed, "dispatches", ["dispatch_id"]).items():
+        table_replace(spark, rows, f"{database}.{name}")
+    return spark.table(f"{database}.fees")
+
+
 def gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of gold under a daily schedule, written as a catalog table."""
     database = unique_name("history")

@@ -44,6 +44,7 @@ CASES = {
     "gold_versions": "gold_versions",
     "refresh_touched_months": "refresh_touched_months",
     "taxis_underway": "taxis_underway",
+    "load_dispatch_tables": "load_dispatch_tables",
     "dispatch_waits": "dispatch_waits",
 }
 
