@@ -204,10 +204,3 @@ def select_path(df: DataFrame, path: Sequence[str] | str, alias: str | None = No
     f = _field(df.schema, p[0])
     col, _ = path_values(top(f.name), f.dataType, p[1:])
     return col.alias(alias or p[-1])
-
-
-def path_type(schema: T.StructType, path: Sequence[str] | str) -> T.DataType:
-    """The type ``select_path`` yields for ``path``."""
-    p = as_path(path)
-    f = _field(schema, p[0])
-    return path_values(F.lit(None), f.dataType, p[1:])[1]
