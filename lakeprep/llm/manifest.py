@@ -5,17 +5,24 @@ above, until one is left; the groups' last nodes form a tree of their own in the
 row's path holds the digests beside its way up, so a copy of the row can be checked against
 the root without any other row.
 
-Each level is a self-join: a node finds its siblings by their computed indices, and the first
-node of each run emits the parent. Only digests are shuffled, never whole rows, and no join
-key has more rows than a run has nodes, however large a group is.
+Blocks of consecutive nodes climb several levels at once, so even a large table needs only a
+few steps. Only digests are shuffled, never whole rows, and no task gets more than a block of
+a group at a time, however large the group is.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import hashlib
+import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: A block has at most so many nodes.
+BLOCK = 4096
+PATH = "array<struct<left:binary,right:binary>>"
 
 
 def digest(*parts: Column) -> Column:
@@ -49,54 +56,57 @@ def number_in_groups(rows: DataFrame, order: list[str]) -> DataFrame:
     return found.withColumn("i", F.col("at_") + F.col("shift_")).drop("at_", "part_", "shift_").checkpoint()
 
 
-def sibling_index(k: int, arity: int) -> Column:
-    """Index of a node's k-th sibling, counted round its run."""
-    i = F.col("i")
-    return i.bitwiseXOR(F.lit(1)) if arity == 2 else i - i % arity + (i + k) % arity
-
-
-def _rise(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], list[DataFrame]]:
-    """From leaves (``group_``, ``i``, ``n``, ``digest``) upwards: for each level its nodes with
-    the digests to their ``left`` and ``right``, and the nodes that are alone in their group."""
-    slot, others = F.col("i") % arity, range(1, arity)
-    levels, alone = [], []
-    largest = nodes.agg(F.max("n")).first()[0] or 0
-    while True:
-        alone.append(nodes.filter("n = 1"))
-        if largest <= 1:
-            return levels, alone
-        found = nodes.filter("n > 1")
-        for k in others:
-            other = nodes.select("group_", F.col("i").alias("sibling"), F.col("digest").alias(f"digest{k}"))
-            found = found.withColumn("sibling", sibling_index(k, arity)).join(other, ["group_", "sibling"], "left")
-        # siblings counted round the end of a run come before the node; the last run may lack some
-        before = {k: slot + k >= arity for k in others}
-        left = [F.when(before[k], F.col(f"digest{k}")) for k in others]
-        right = [F.when(~before[k], F.col(f"digest{k}")) for k in others]
-        found = found.withColumns({side: F.concat(*(F.coalesce(d, F.lit(b"")) for d in held)) for side, held in (("left", left), ("right", right))})
-        found = found.drop("sibling", *(f"digest{k}" for k in others)).checkpoint()
-        levels.append(found)
-        parent = F.unhex(digest(hex_text(F.concat("digest", "right"))))
-        nodes = found.filter(slot == 0).select("group_", F.floor(F.col("i") / arity).alias("i"), F.ceil(F.col("n") / arity).alias("n"), parent.alias("digest"))
-        largest = -(-largest // arity)
-
-
-def _descend(levels: list[DataFrame], alone: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
-    """The leaves with their ``path``: a node's siblings, then its parent's path. The last node of
-    a group, at its ``height``, goes on with the ``path`` that ``above`` has for the group. All nodes
-    get the other columns of ``above`` too. Levels are stored one by one, as a plan of them all is slow to make."""
-    below = None
-    for level in reversed(range(len(alone))):
-        last = above.filter(F.col("height") == level).drop("height")
-        found = last.withColumn("i", F.lit(0).cast("long")) if level else alone[0].join(last, "group_")
-        if level < len(levels):
-            parents = below.withColumnRenamed("i", "parent")
-            nodes = levels[level] if level == 0 else levels[level].drop("n", "digest")
-            nodes = nodes.withColumn("parent", F.floor(F.col("i") / arity)).join(parents, ["group_", "parent"])
-            nodes = nodes.withColumn("path", F.concat(F.array(F.struct("left", "right")), "path"))
-            found = found.unionByName(nodes.drop("parent", "left", "right"))
-        below = found.select("group_", "i", *last.columns[1:]).checkpoint() if level else found
-    return below
+def climb(nodes: list[bytes], arity: int, levels: int) -> tuple[bytes, list[list[dict]]]:
+    """The node so many ``levels`` above consecutive ``nodes``, and for each of these its
+    siblings to the left and right on every level."""
+    paths = [[] for _ in nodes]
+    for level in range(levels):
+        runs = [nodes[i : i + arity] for i in range(0, len(nodes), arity)]
+        sides = [{"left": b"".join(run[:k]), "right": b"".join(run[k + 1 :])} for run in runs for k in range(len(run))]
+        for i, path in enumerate(paths):
+            path.append(sides[i // arity**level])
+        nodes = [hashlib.sha256(b"".join(run).hex().encode()).digest() for run in runs]
+    return nodes[0], paths
+
+
+def _rise(nodes: DataFrame, arity: int, height: int) -> tuple[list[DataFrame], DataFrame]:
+    """From nodes (``group_``, ``i``, ``n``, ``digest``, ``own_``) upwards, ``height`` levels a step:
+    each step's nodes with the ``path`` through their block, and each group's last node.
+
+    A block of consecutive nodes has one common node that many levels above. Those are the
+    nodes of the next step."""
+    span = arity**height
+
+    def climb_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("i")
+        n, levels = block["n"][0].as_py(), 0
+        while n > 1 and levels < height:
+            n, levels = -(-n // arity), levels + 1
+        top, paths = climb(block["digest"].to_pylist(), arity, levels)
+        kind = pa.list_(pa.struct([("left", pa.binary()), ("right", pa.binary())]))
+        made = block.select(["group_", "i", "n", "own_"]).append_column("top", pa.array([top] * len(paths), pa.binary()))
+        return made.append_column("path", pa.array(paths, kind))
+
+    steps, largest = [], nodes.agg(F.max("n")).first()[0] or 0
+    while largest > 1 or not steps:
+        alone = nodes.filter("n = 1").select("group_", "i", "n", "own_", F.col("digest").alias("top"), F.array().cast(PATH).alias("path"))
+        several = nodes.filter("n > 1").withColumn("block_", F.floor(F.col("i") / span))
+        steps.append(several.groupBy("group_", "block_").applyInArrow(climb_block, alone.schema).union(alone).checkpoint())
+        first = steps[-1].filter(F.col("i") % span == 0)
+        nodes = first.select("group_", F.floor(F.col("i") / span).alias("i"), F.ceil(F.col("n") / span).alias("n"), F.col("top").alias("digest"), F.lit(0).alias("own_"))
+        largest = -(-largest // span)
+    return steps, nodes
+
+
+def _descend(steps: list[DataFrame], above: DataFrame, span: int) -> DataFrame:
+    """The nodes of the first step with their whole ``path`` and the columns of ``above``, which has
+    a row for the last node (``i`` = 0) of each ``group_``."""
+    others = [c for c in above.columns if c not in ("group_", "i", "path")]
+    for step in reversed(steps):
+        parents = above.select("group_", F.col("i").alias("parent"), F.col("path").alias("further"), *others)
+        found = step.withColumn("parent", F.floor(F.col("i") / span)).join(parents, ["group_", "parent"])
+        above = found.select("group_", "i", "own_", F.concat("path", "further").alias("path"), *others)
+    return above
 
 
 def build_manifest(leaves: DataFrame, group: str, order: list[str], arity: int = 3) -> DataFrame:
@@ -110,16 +120,17 @@ def build_manifest(leaves: DataFrame, group: str, order: list[str], arity: int =
     for each level the siblings to the ``left`` and ``right``. Repeated rows are leaves of their
     own. An only row is its group's subroot, and an only group's subroot is the root. An empty
     table has no root. Input columns named like the new ones are replaced."""
+    height = max(1, int(math.log(BLOCK, arity)))
     named = F.when(F.col(group).isNull(), "").otherwise(F.concat(F.lit("="), F.col(group).cast("string")))
-    nodes = leaves.drop("subroot", "root", "path").withColumns({"group_": named, "digest": F.unhex("leaf")})
-    levels, alone = _rise(number_in_groups(nodes, [*order, "digest"]), arity)
-
-    last = [nodes.select(F.lit("").alias("group_"), F.col("group_").alias("name"), F.lit(height).alias("height"), F.col("digest").alias("subroot"), "digest") for height, nodes in enumerate(alone)]
-    upper, root = _rise(number_in_groups(reduce(DataFrame.union, last), ["name"]).withColumnRenamed("height", "height_"), arity)
-    no_path = F.array().cast("array<struct<left:binary,right:binary>>")
-    above = root[-1].select("group_", F.lit(len(root) - 1).alias("height"), F.col("digest").alias("root"), no_path.alias("path"))
-    above = _descend(upper, root, above, arity).select(F.col("name").alias("group_"), F.col("height_").alias("height"), "subroot", "root", "path").checkpoint()
-    return _descend(levels, alone, above, arity).drop("group_", "digest", "i", "n")
+    # the input's columns travel inside one, so that no name can clash with an inner one
+    nodes = leaves.select(named.alias("group_"), F.unhex("leaf").alias("digest"), F.struct(*leaves.drop("subroot", "root", "path").columns).alias("own_"))
+    steps, last = _rise(number_in_groups(nodes, [*(f"own_.{c}" for c in order), "digest"]), arity, height)
+
+    groups = last.select(F.lit("").alias("group_"), "digest", F.struct("group_", F.col("digest").alias("subroot")).alias("own_"))
+    upper, root = _rise(number_in_groups(groups, ["own_.group_"]), arity, height)
+    top = root.select("group_", "i", F.array().cast(PATH).alias("path"), F.col("digest").alias("root"))
+    above = _descend(upper, top, arity**height).select("own_.*", F.lit(0).cast("long").alias("i"), "path", "root")
+    return _descend(steps, above, arity**height).select("own_.*", "subroot", "root", "path")
 
 
 def fold_path(leaf: Column, path: Column) -> Column:

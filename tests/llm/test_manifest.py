@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprep.llm import manifest
 from lakeprep.llm.manifest import build_manifest, fold_path, hex_text, proof_digest, row_digest
 
 
@@ -58,3 +59,18 @@ def test_single_rows_and_empty_tables(spark):
     row = build_manifest(one, "source", ["id"]).select("leaf", hex_text("root").alias("root"), "path").first()
     assert row["leaf"] == row["root"] and row["path"] == []
     assert build_manifest(one.limit(0), "source", ["id"]).count() == 0
+
+
+def test_groups_of_several_blocks_take_a_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(manifest, "BLOCK", 30)  # 27 leaves a block, so the large group climbs in three steps
+    rows = [("many", i, f"text {i}") for i in range(1000)] + [("some", i, "x") for i in range(28)] + [("one", 1, "y")]
+    leaves = spark.createDataFrame(rows, "source string, id long, value string").withColumn("leaf", row_digest(F.col("id"), F.col("value")))
+    frame, stored = type(leaves), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: stored.append(1) or checkpoint(df, *args))
+    found = build_manifest(leaves.drop("value"), "source", ["id"])
+    got = found.select("leaf", hex_text("subroot"), proof_digest(F.col("path")), hex_text("root").alias("root")).collect()
+    root, want = expected(rows, 3)
+    assert sorted(tuple(r)[:3] for r in got) == want and {r["root"] for r in got} == {root}
+    # each stored step stays in the driver's memory with its plan: levels mustn't be stored one by one
+    assert len(stored) <= 8
