@@ -10,6 +10,7 @@ from lakeprep.functions import (
     parse_timestamp,
     strip_whitespace,
 )
+from lakeprep.functions.parse import is_bad_number
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -22,6 +23,13 @@ def test_whitespace_is_pythons():
     assert "\u3000" in WHITESPACE and "\u200b" not in WHITESPACE
 
 
+def test_cells_that_are_no_numbers(spark):
+    fine = [None, "", " 　", "5", " -5\n", "074"]
+    cells = spark.createDataFrame([(c,) for c in [*fine, "5\x01", "\x015", "1d", "0x1p3", "NaN", "5 5", "٥"]], "c string")  # made up for the test
+    for kind in ("bigint", "double"):
+        assert [r[0] for r in cells.select(is_bad_number("c", kind)).collect()] == [False] * len(fine) + [True] * 7
+
+
 def test_parse_double(spark):
     cases = {
         "-8": -8.0, "7.5": 7.5, " 7.5 ": 7.5, "1e1": 10.0, "6.55E-2": 0.0655, ".5": 0.5, "5.": 5.0,
