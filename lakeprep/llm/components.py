@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a few numbers that are worth a task of their own, and the fewest tasks.
+TASK_ROWS, FEWEST_TASKS = 100_000, 8
 
-def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Checkpointed ``rows`` of a few numbers each, in as many tasks as their number is worth.
+    Otherwise each later shuffle of a small table writes files for hundreds of empty tasks."""
+    return rows.coalesce(FEWEST_TASKS + rows.count() // TASK_ROWS)
+
+
+def _to_smallest(edges: DataFrame, both_ways: bool, tasks: int) -> DataFrame:
     """Link the neighbours of every node to the smallest node around it: with ``both_ways``
     its larger neighbours, else the node itself and its smaller ones."""
     around = edges.union(edges.select("low", "high")).toDF("node", "near") if both_ways else edges.toDF("node", "near")
@@ -16,7 +25,7 @@ def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
         linked = linked.filter("near > node").select("near", "smallest")
     else:
         linked = linked.select("near", "smallest").union(smallest.select("node", "smallest"))
-    return linked.toDF("high", "low").filter("high > low").distinct()
+    return linked.toDF("high", "low").filter("high > low").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,5 +40,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
         if state == before:
             return edges.toDF("node", "root")
-        before = state
-        edges = _to_smallest(_to_smallest(edges, True), False).checkpoint()
+        before, tasks = state, FEWEST_TASKS + state[0] // TASK_ROWS
+        edges = _to_smallest(_to_smallest(edges.coalesce(tasks), True, tasks), False, tasks).checkpoint()

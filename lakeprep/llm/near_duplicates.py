@@ -8,11 +8,11 @@ connected components of the similar pairs.
 
 No bucket is ever gathered in one place. First each of its texts is compared with one text,
 the bucket's centre. That is the text which meets the most others over all bands, so of an
-original and its edited copies it is the original, to which each copy is closest. Buckets that
-still hold several classes are then cut into blocks of bounded size, in which all classes are
-compared. A bucket that fits into one block is settled by that. Larger ones are cut by further
-draws, on which similar texts mostly agree, and again by other draws until a round finds no new
-link. So the number of compared texts grows with the corpus, not with the square of a group.
+original and its edited copies it is the original, to which each copy is closest. In buckets that
+still hold several classes, each text outside the largest class then meets all others, in blocks
+of bounded size. So no link between two texts of a bucket is lost. If very many texts are outside
+the largest class, they are first compared in random blocks, which join most of a large group.
+The number of compared texts grows with the square of a group only if its texts stay apart.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.components import connected_components
+from lakeprep.llm.components import connected_components, in_few_tasks
 from lakeprep.llm.texts import PLAIN, Words, add_columns, mix, steps
 
 SHINGLE = 5
@@ -35,6 +35,9 @@ BANDS, ROWS = 14, 4
 COUNTERS = 1 << 17
 #: A block has about so many texts, or so many bytes of text, at most.
 BLOCK, BLOCK_BYTES = 256, 1 << 23
+#: With more half blocks than this outside a bucket's largest class, random blocks come first,
+#: in so many turns at most.
+FEW_HALVES, RANDOM_TURNS = 4, 2
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,7 +150,28 @@ def open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     their ``root``."""
     rooted = members.join(roots.toDF("text_key", "root"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     several = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-    return rooted.join(several.select("bucket"), "bucket", "left_semi")
+    return in_few_tasks(rooted.join(several.select("bucket"), "bucket", "left_semi").checkpoint())
+
+
+def deal_blocks(members: DataFrame, turn: int) -> DataFrame:
+    """The ``members`` (``bucket``, ``text_key``, ``root``, ``bytes``) of open buckets with the
+    ``block`` they are compared in, a row for each, and whether the bucket is ``settled`` by that.
+
+    A bucket's texts lie in half blocks: first those outside its largest class, then that class.
+    Each half block of the first kind makes a block with every other half block."""
+    halves = lambda n, size: F.ceil(F.greatest(n * 2 / BLOCK, size * 2 / BLOCK_BYTES)).cast("long")
+    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("size"))
+    buckets = classes.groupBy("bucket").agg(F.max(F.struct("n", "root", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    others = halves(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size"))
+    buckets = buckets.select("bucket", F.col("main.root").alias("main"), others.alias("others"), halves(F.col("main.n"), F.col("main.size")).alias("own"))
+    draw = lambda n: F.pmod(F.xxhash64("text_key", F.lit(turn)), n)
+    half = F.when(F.col("root") == F.col("main"), F.col("others") + draw(F.col("own"))).otherwise(draw(F.col("others")))
+    count = F.col("others") + F.col("own")
+    dealt = members.join(buckets, "bucket").withColumn("half", half).withColumn("settled", (F.col("others") <= FEW_HALVES) | F.lit(turn >= RANDOM_TURNS))
+    partners = F.filter(F.sequence(F.lit(0).cast("long"), count - 1), lambda x: (x != F.col("half")) & (F.least(x, "half") < F.col("others")))
+    blocks = F.transform(partners, lambda x: F.least(x, "half") * count + F.greatest(x, "half"))
+    at_random = F.array(draw(F.ceil(count / 2).cast("long")))
+    return dealt.select("bucket", "text_key", "root", "settled", F.explode(F.when(F.col("settled"), blocks).otherwise(at_random)).alias("block"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -217,24 +241,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
         return pa.table({"high": ends[:, 1], "low": ends[:, 0]})
 
     # a text that was a centre is settled in its bucket, so it isn't among the members
-    members, turn = open_buckets(members.select("bucket", "text_key"), roots).checkpoint(), 0
+    members, turn = open_buckets(members.select("bucket", "text_key"), roots), 0
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(members.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    texts = texts.join(draws, "text_key").withColumn("bytes", F.octet_length("text")).checkpoint()
+    texts = texts.withColumn("bytes", F.octet_length("text")).checkpoint()
     while not members.isEmpty():
-        sized = members.join(texts.drop("text"), "text_key")
-        blocks = lambda group: F.ceil(F.greatest(F.col(f"{group}_n") / BLOCK, F.col(f"{group}_bytes") / BLOCK_BYTES))
-        count = lambda group: sized.groupBy(group).agg(F.count("*").alias(f"{group}_n"), F.sum("bytes").alias(f"{group}_bytes"))
-        sized = sized.join(count("bucket"), "bucket")
-        further = [F.col("samples")[F.pmod(F.xxhash64("bucket", F.lit(turn), F.lit(k)), F.lit(BANDS * ROWS)).cast("int")] for k in range(turn + 1)]
-        sized = sized.withColumn("whole", blocks("bucket") == 1).withColumn("cut", F.when(F.col("whole"), F.col("bucket")).otherwise(F.xxhash64("bucket", *further))).drop("samples")
-        sized = sized.join(count("cut"), "cut").withColumn("slot", F.pmod(F.xxhash64("text_key", F.lit(turn)), blocks("cut"))).select("bucket", "whole", "cut", "slot", "text_key", "root").checkpoint()
-        mixed = sized.groupBy("cut", "slot").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most").select("cut", "slot")
-        placed = sized.join(mixed, ["cut", "slot"], "left_semi").join(texts.select("text_key", "text"), "text_key").select("cut", "slot", "text_key", "root", "text")
-        links = placed.groupBy("cut", "slot").applyInArrow(join_classes, "high long, low long").checkpoint()
-        if links.isEmpty():
+        dealt = deal_blocks(members.join(texts.drop("text"), "text_key"), turn)
+        placed = dealt.join(texts.select("text_key", "text"), "text_key").select("bucket", "block", "text_key", "root", "text")
+        links = in_few_tasks(placed.groupBy("bucket", "block").applyInArrow(join_classes, "high long, low long").checkpoint())
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots.toDF("high", "low")))
+        if turn == RANDOM_TURNS:
             break
-        roots = connected_components(links.union(roots.toDF("high", "low")))
-        members, turn = open_buckets(sized.filter(~F.col("whole")).select("bucket", "text_key"), roots).checkpoint(), turn + 1
+        members, turn = open_buckets(dealt.filter("not settled").select("bucket", "text_key"), roots), turn + 1
 
     rows = rows.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
     # a blank text's own row number keeps it apart from all others

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprep.llm import near_duplicates
 from lakeprep.llm.near_duplicates import BLOCK, drop_near_duplicates, links_between, near_duplicate_classes
 
 
@@ -90,6 +91,22 @@ def test_large_groups_of_edited_copies_without_their_original(spark, n):
     assert [rows[i] for i in range(n, n + 20)] == list(range(n, n + 20))
 
 
+@pytest.mark.parametrize("turn", [0, near_duplicates.RANDOM_TURNS])
+def test_blocks_hold_each_pair_of_different_classes(spark, turn):
+    # bucket 1 has a class of 900 texts and 100 others, bucket 2 has 1,000 classes
+    rows = [(1, i, i, 10) for i in range(100)] + [(1, i, 100, 10) for i in range(100, 1000)] + [(2, i, i, 10) for i in range(1000)]
+    dealt = near_duplicates.deal_blocks(spark.createDataFrame(rows, "bucket long, text_key long, root long, bytes long"), turn).collect()
+    blocks, settled = defaultdict(set), {r["bucket"]: r["settled"] for r in dealt}
+    for r in dealt:
+        blocks[r["bucket"], r["block"]].add(r["text_key"])
+    assert settled == {1: True, 2: turn > 0} and max(map(len, blocks.values())) < 1.5 * BLOCK
+    for bucket in (b for b in settled if settled[b]):
+        met = np.zeros((1000, 1000), bool)
+        for texts in (list(texts) for (b, _), texts in blocks.items() if b == bucket):
+            met[np.ix_(texts, texts)] = True
+        assert met[: 100 if bucket == 1 else 1000].all()
+
+
 def test_links_join_classes_as_all_pairs_do():
     draw = np.random.default_rng(4)
     for _ in range(50):
