@@ -265,7 +265,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document of each class of near duplicates, all columns as they are."""
-    kept = near_duplicate_classes(docs.select("doc_id", "text"), similarity).filter("kept").select("doc_id", "text_key").distinct()
-    keyed = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.struct(*docs.columns).alias("own_"))
-    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_key"] == kept["text_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("own_.*")
+    # nulls are equal inside a struct; with one key for both steps, texts are shuffled once
+    key = lambda text_key: F.struct(F.col("doc_id"), text_key.alias("text_key")).alias("key_")
+    kept = near_duplicate_classes(docs.select("doc_id", "text"), similarity).filter("kept").select(key(F.col("text_key")))
+    keyed = docs.select(key(F.xxhash64(F.col("text").cast("string"))), F.struct(*docs.columns).alias("own_"))
+    return keyed.join(kept, "key_", "left_semi").dropDuplicates(["key_"]).select("own_.*")

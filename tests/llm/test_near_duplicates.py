@@ -132,3 +132,9 @@ def test_columns_named_like_inner_ones_and_odd_texts(spark):
     left = drop_near_duplicates(table)
     assert left.columns == table.columns and sorted(r["doc_id"] for r in left.collect()) == [0, 2, 3, 4, 5, 7]
     assert {r["text_key_"] for r in left.collect()} == {"own text_key_"}
+
+
+def test_texts_are_shuffled_once_when_copies_are_dropped(spark, capsys):
+    drop_near_duplicates(spark.createDataFrame([(0, "a b"), (None, "a b"), (None, "c")], "doc_id long, text string")).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Join") < plan.index("Exchange")
