@@ -138,9 +138,10 @@ def steps(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]
         at = to
 
 
-def add_columns(docs: DataFrame, columns: str, compute: Callable[[pa.Array], list]) -> DataFrame:
-    """``docs`` with columns computed from its ``text``; ``compute`` gets an array of texts
-    and returns an array (Arrow or numpy) for each column. Rows stay where they are: there
+def add_columns(docs: DataFrame, columns: str, compute: Callable[..., list], *more: str) -> DataFrame:
+    """``docs`` with columns computed from its ``text``; ``compute`` gets an array of texts,
+    and one for each column named in ``more``, and returns an array (Arrow or numpy) for each
+    new column. Rows stay where they are: there
     is no shuffle. An input column that has the name of a new one is replaced."""
     new = StructType.fromDDL(columns)
     docs = docs.withColumn("text", F.col("text").cast("string")).drop(*new.fieldNames())
@@ -148,7 +149,7 @@ def add_columns(docs: DataFrame, columns: str, compute: Callable[[pa.Array], lis
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                made = [pa.array(x) if isinstance(x, np.ndarray) else x for x in compute(part.column("text"))]
+                made = [pa.array(x) if isinstance(x, np.ndarray) else x for x in compute(*(part.column(c) for c in ("text", *more)))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, *new.fieldNames()])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *new.fields]))

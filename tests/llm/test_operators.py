@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakeprep.llm import language_model
 from lakeprep.llm.decontamination import drop_leaking, find_leaks
 from lakeprep.llm.language import identify_languages, learn_languages
 from lakeprep.llm.language_model import score_documents
@@ -124,6 +125,23 @@ def test_base_score_is_exact_and_the_model_beats_it_on_copies(docs):
     assert all(r["score"] > r["base_score"] for r in rows if r["doc_id"] in (0, 30))
 
 
+@pytest.mark.parametrize("most_bits", [language_model.MOST_BITS, 1])
+def test_every_pair_counts_however_rare(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(language_model, "MOST_BITS", most_bits)
+    learned = [prose(i) for i in range(20)] + [prose(0)]
+    half = lambda i: prose(i)[:350].rsplit(" ", 1)[0]
+    texts = learned + [half(i) for i in range(20)]  # their pairs were mostly seen once
+    table = spark.createDataFrame([(i, t, i < len(learned)) for i, t in enumerate(texts)], "doc_id long, text string, train boolean")
+    tokens = lambda t: [None, *t.lower().split(), None]
+    words = Counter(w for t in learned for w in tokens(t)[1:])
+    pairs = Counter(p for t in learned for p in zip(tokens(t), tokens(t)[1:]))
+    alone = lambda w: (words[w] + 1) / (words.total() + len(words) + 1)
+    chance = lambda h, w: (alone(w) + pairs[h, w] / words[h]) / 2 if words[h] else alone(w)
+    for r in score_documents(table, "train").collect():
+        expected = [math.log10(chance(*p)) for p in zip(tokens(texts[r["doc_id"]]), tokens(texts[r["doc_id"]])[1:])]
+        assert abs(r["score"] - sum(expected)) < 0.05 * len(expected)
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark):
     question, answer = prose(200, 24), "the blue " + prose(201, 10)
     items = spark.createDataFrame([(1, question, answer), (2, prose(202, 30), None), (3, None, "")], "item_id long, question string, answer string")
