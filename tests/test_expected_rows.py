@@ -161,6 +161,28 @@ def test_next_pickup_within_the_hour_and_days_later(spark):
     }
 
 
+def test_waits_keep_repeated_and_incomplete_requests(spark):
+    at = datetime.datetime.fromisoformat
+    table = trips(spark, [("a", z, t, None, "1") for z, t in (("74", "2031-01-01 23:59:59"), ("74", "2031-01-04 00:00:00"), ("75", "2031-01-04 08:00:00"), (None, "2031-01-01 12:00:00"))])
+    night, noon = at("2031-01-01 23:59:59.250000"), at("2031-01-02 12:00:00")
+    requests = [(1, 74, night), (1, 74, night), (2, 74, noon), (2, 75, noon), (3, None, noon), (4, 74, None), (None, 74, at("2031-01-01 08:00:00"))]
+    dispatch = spark.createDataFrame(requests, "dispatch_id long, pickup_zone long, requested_at timestamp_ntz")
+    found = reports.dispatch_waits(dispatch, table).select("dispatch_id", "pickup_zone", "next_pickup_at")
+    east, west = at("2031-01-04 00:00:00"), at("2031-01-04 08:00:00")
+    assert rows(found) == sorted([(1, 74, east), (1, 74, east), (2, 74, east), (2, 75, west), (3, None, None), (4, 74, None), (None, 74, at("2031-01-01 23:59:59"))], key=str)
+    assert rows(reports.dispatch_waits(dispatch, table.limit(0)).select("next_pickup_at").distinct()) == [(None,)]
+
+
+def test_waits_read_the_lines_once(spark):
+    folder = work_path(spark, "t-waits")
+    trips(spark, [("a", "74", PICKUP, None, "1")]).write.parquet(folder)
+    dispatch = spark.createDataFrame([(1, 74, datetime.datetime(2031, 1, 1))], "dispatch_id long, pickup_zone long, requested_at timestamp_ntz")
+    found = reports.dispatch_waits(dispatch, spark.read.parquet(folder))
+    assert len(found.collect()) == 1
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+
+
 def test_files_are_read_by_their_own_header(spark):
     folder = work_path(spark, "t-mixed").removeprefix("file:")
     os.makedirs(folder)
