Read only the headers to find file layouts in refresh_mixed_layouts

Symptom: refresh_mixed_layouts read 28,995,165 rows for 2,070,185 trip lines.
Evidence: Each refresh read all landed text once just to find the first line of each file, then read it again to stage it.
Fix: Open each landed file and read only its first line, with the line reader that Spark's text reader uses. The lines themselves are read once, for staging.
Effect: at 1 GB of input CPU 1119 -> 1073 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 5.95 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4794 -> 4495 s, shuffle 13.49 -> 13.48 GB, spill 0.00 -> 0.00 GB, read 59.82 -> 35.64 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1080 -> 1044 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 5.94 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import csv
 import re
+import sys
 import urllib.parse
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -93,6 +95,7 @@ def csv_scan(
 
 
 DELIMITERS = ",;\t|"
+HEADER_READERS = 16  # files opened at the same time
 
 
 def _header_cells(header: str) -> tuple[str, tuple[str, ...]]:
@@ -103,21 +106,39 @@ def _header_cells(header: str) -> tuple[str, tuple[str, ...]]:
     return delimiter, tuple(name.strip().lower() for name in cuts[delimiter])
 
 
+def first_lines(spark: SparkSession, files: list[str]) -> list[str | None]:
+    """The first line of each text file (None for an empty file), read as Spark's text reader
+    reads it but without the lines after it.
+
+    Several files are read at a time, as a remote store takes a while to open one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    new_path, new_split, new_reader = hadoop.fs.Path, hadoop.mapred.FileSplit, hadoop.mapred.LineRecordReader
+    no_hosts = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.java.lang.String, 0)
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def first_line(file: str) -> str | None:
+        reader = new_reader(conf, new_split(new_path(file), 0, sys.maxsize, no_hosts))
+        try:
+            start, line = reader.createKey(), reader.createValue()
+            return line.toString() if reader.next(start, line) else None
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        return list(pool.map(first_line, files))
+
+
 def csv_layouts(spark: SparkSession, path: str, glob: str | None = None) -> dict[tuple[str, tuple[str, ...]], list[str]]:
     """The layouts, (delimiter, column names in lower case), of a folder's header CSV
     files, each with the paths of its files. Files without any line have none.
 
-    A file's header is the first line of its first block; the search is one pass over the
-    text that sends on one line per file."""
+    Only the beginning of each file is read."""
     reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
-    lines = reader.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    files = sorted(reader.text(path).inputFiles())
+    headers = first_lines(spark, [urllib.parse.unquote(f) for f in files])
     layouts: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect():
-        layouts.setdefault(_header_cells(row["header"]), []).extend(row["files"])
+    for header, file in sorted((h, f) for h, f in zip(headers, files, strict=True) if h is not None):
+        layouts.setdefault(_header_cells(header), []).append(file)
     return layouts
 
 

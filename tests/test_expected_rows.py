@@ -1,7 +1,9 @@
 """Reports and loads over a few built lines (made-up trips) with literal expected rows."""
 
 import datetime
+import gzip
 import os
+import urllib.parse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from lakeprep.plans.refresh import LakeLayout, refresh_plain, refresh_typed
 from lakeprep.plans.staging import stage_plain_without_resends
 from lakeprep.session import unique_name, work_path
 from lakeprep.sinks import tables
-from lakeprep.sources.files import mixed_csv_scan
+from lakeprep.sources.files import csv_layouts, mixed_csv_scan
 from lakeprep.streaming import hourly_fares_watermarked, incremental_gold
 from lakeprep.trips import CHARGES, TOTAL_CHARGE, TRIP_COLUMNS
 
@@ -196,6 +198,21 @@ def test_files_are_read_by_their_own_header(spark):
     assert rows(found) == sorted([("1", "2;5", None), ("", None, None), ("1", "2,5", None), ("3", None, "4")], key=str)
 
 
+def test_headers_are_found_without_reading_the_lines(spark):
+    folder = work_path(spark, "t-headers").removeprefix("file:")
+    os.makedirs(folder)
+    files = {"a é+%20.csv": b"X,y\r\n1,2\r\n", "b.csv": b"\xef\xbb\xbfx,y\n3,4\n", "c.csv": b"\nx\n", "d.csv": b"x;y", "e.csv.gz": gzip.compress(b"y;x\n1;2\n" * 9), "f.csv": b""}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(text)
+    spark.sparkContext.setJobGroup("headers", "layouts of landed files")
+    found = csv_layouts(spark, folder)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    names = [(layout, [os.path.basename(urllib.parse.unquote(f)) for f in paths]) for layout, paths in found.items()]
+    assert names == [((",", ()), ["c.csv"]), ((",", ("x", "y")), ["a é+%20.csv", "b.csv"]), ((";", ("x", "y")), ["d.csv"]), ((";", ("y", "x")), ["e.csv.gz"])]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+
+
 def land(folder, name, lines, sep=","):
     """Write a CSV file of (zone, pickup, fare)."""
     local = folder.removeprefix("file:")
